@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from textsieve.operators import corpus as ops
-from textsieve.functions import clean_text, legacy_clean_text
 from textsieve.operators import features
 from textsieve.operators.features import tokenize
 from textsieve.operators.split import hash_split, random_split
@@ -100,18 +99,6 @@ def constant_label_corpus(spark: SparkSession, root: str) -> DataFrame:
     return corpus(spark, root, sources)
 
 
-def normalize_inbound(spark: SparkSession, root: str) -> DataFrame:
-    inbound = read_table(spark, root, "inbound_messages")
-    body = clean_text(F.col("body"))
-    return inbound.select("message_id", body.alias("body_clean"), F.length(body).cast("int").alias("clean_length"))
-
-
-def normalize_inbound_legacy(spark: SparkSession, root: str) -> DataFrame:
-    inbound = read_table(spark, root, "inbound_messages")
-    body = legacy_clean_text(F.col("body"))
-    return inbound.select("message_id", body.alias("body_legacy"), (F.length(body) > ops.MIN_LENGTH).alias("kept"))
-
-
 def binarize_label(spark: SparkSession, root: str) -> DataFrame:
     return ops.binarize_label_report(raw_rows(spark, root))
 

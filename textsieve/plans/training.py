@@ -72,14 +72,21 @@ def standard_model_path(spark: SparkSession, root: str) -> str:
     return f"{models_root(spark, root)}/spam_classifier_v1"
 
 
-def train_on(corpus_df: DataFrame, path: str | None = None) -> TrainingRun:
-    """Split ``corpus_df`` by text hash, fit on the training rows and optionally save the model."""
-    split = hash_split(corpus_df.select("text", "label"))
+def train_on(corpus_df: DataFrame, path: str) -> TrainingRun:
+    """Split ``corpus_df`` by text hash, fit on the training rows and save the model at ``path``.
+
+    The split corpus is written next to the model first: training reads it as
+    Parquet, and the run's evaluation keeps reading exactly the rows it was
+    trained and tested on even if the source tables are republished later.
+    """
+    spark = corpus_df.sparkSession
+    data_path = f"{path}_data/split"
+    hash_split(corpus_df.select("text", "label")).write.mode("overwrite").parquet(data_path)
+    split = spark.read.parquet(data_path)
     train = split.where(F.col("split") == "train").drop("split")
     model = fit_model(train)
-    if path:
-        save_model(model, path)
-    return TrainingRun(corpus=corpus_df, split=split, model=model, model_path=path or "")
+    save_model(model, path)
+    return TrainingRun(corpus=split.drop("split"), split=split, model=model, model_path=path)
 
 
 _RUNS: dict[tuple[str, str], TrainingRun] = {}
