@@ -1,3 +1,30 @@
-"""DuckDB statements that state what some queries return (filled in below)."""
+"""Reference SQL (DuckDB) per query name, for the queries whose result SQL can state."""
 
-ORACLE_SQL: dict[str, str] = {}
+from textsieve.plans import corpus_sql as c
+from textsieve.plans import inbound_sql as i
+
+ORACLE_SQL: dict[str, str] = {
+    "map_source_columns": c.MAP_SOURCE_COLUMNS_SQL,
+    "union_sources": c.UNION_SOURCES_SQL,
+    "constant_label_corpus": c.CONSTANT_LABEL_CORPUS_SQL,
+    "binarize_label": c.BINARIZE_LABEL_SQL,
+    "map_label_values": c.MAP_LABEL_VALUES_SQL,
+    "cleaning_counts": c.CLEANING_COUNTS_SQL,
+    "class_distribution": c.CLASS_DISTRIBUTION_SQL,
+    "class_distribution_by_source": c.CLASS_DISTRIBUTION_BY_SOURCE_SQL,
+    "label_conflicts": c.LABEL_CONFLICTS_SQL,
+    "cross_source_overlap": c.CROSS_SOURCE_OVERLAP_SQL,
+    "source_counts": c.SOURCE_COUNTS_SQL,
+    "load_sources": c.LOAD_SOURCES_SQL,
+    "validate_sources": c.VALIDATE_SOURCES_SQL,
+    "train_test_split": c.TRAIN_TEST_SPLIT_SQL,
+    "build_clean_corpus": c.CORPUS_SQL,
+    "publish_corpus_table": c.CORPUS_SQL,
+    "normalize_text": i.NORMALIZE_TEXT_SQL,
+    "normalize_text_legacy": i.NORMALIZE_TEXT_LEGACY_SQL,
+    "dedup_deliveries": i.DEDUP_DELIVERIES_SQL,
+    "apply_user_reports": i.APPLY_USER_REPORTS_SQL,
+    "ingest_contributions": i.INGEST_CONTRIBUTIONS_SQL,
+    "stream_ingest_contributions": i.INGEST_CONTRIBUTIONS_SQL,
+    "stream_report_counts": i.STREAM_REPORT_COUNTS_SQL,
+}
