@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from textsieve.operators.features import NUM_BUCKETS, hashed_term_counts, tokenize
+from textsieve.session import ensure_checkpoint_dir
 
 
 def next_monday(ts_col: str) -> F.Column:
@@ -48,6 +49,7 @@ def weekly_models(
     (week_start, train_rows, rows_0, rows_1, log_prior_0, log_prior_1).
     """
     spark = corpus.sparkSession
+    ensure_checkpoint_dir(spark)
     V = float(num_buckets)
 
     # Label of each message from the week its latest report first counts.
@@ -76,13 +78,15 @@ def weekly_models(
         .withColumn("before", F.lag("state").over(by_text))
         .withColumn("before", F.when(F.col("before").isNull() & (F.row_number().over(by_text) == 1), F.col("corpus_label")).otherwise(F.col("before")))
     )
+    # Changes are at most one row per report; pinning them (reliable checkpoint) keeps the
+    # report and delivery aggregations from being recomputed by each statistic below.
     changes = states.where(F.col("before").isNull() | (F.col("before") != F.col("state"))).select(
         "text",
         "week",
         F.col("before").isNull().cast("int").alias("d_rows"),
         ((F.col("state") == 0).cast("int") - F.coalesce((F.col("before") == 0).cast("int"), F.lit(0))).alias("d_0"),
         ((F.col("state") == 1).cast("int") - F.coalesce((F.col("before") == 1).cast("int"), F.lit(0))).alias("d_1"),
-    )
+    ).checkpoint(eager=True)
 
     # Corpus statistics (the state before any feedback) and the changes, per bucket.
     corpus_counts = hashed_term_counts(tokenize(corpus), keep=("label",), num_buckets=num_buckets)
@@ -127,6 +131,7 @@ def weekly_models(
         .where(F.col("is_grid") == 1)
         .join(F.broadcast(base_per_bucket), "bucket", "left")  # at most V rows
         .select("bucket", "week", *[(F.col(c) + F.coalesce(F.col(f"base_{c}"), F.lit(0.0))).alias(c) for c in stats])
+        .checkpoint(eager=True)
     )
 
     counts = ("n", "n_0", "n_1")
