@@ -25,7 +25,7 @@ def confusion_counts(scored: DataFrame) -> DataFrame:
     )
 
 
-def _cells(scored: DataFrame, group_cols: Sequence[str] = ()) -> DataFrame:
+def confusion_cells(scored: DataFrame, group_cols: Sequence[str] = ()) -> DataFrame:
     lab = F.col("label").cast("int")
     pred = F.col("prediction").cast("int")
     return scored.groupBy(*group_cols).agg(
@@ -39,7 +39,7 @@ def _cells(scored: DataFrame, group_cols: Sequence[str] = ()) -> DataFrame:
 
 def confusion_matrix(scored: DataFrame) -> DataFrame:
     """Exactly two rows, label 0 and 1, with predicted_0 and predicted_1 counts (0 when empty)."""
-    c = _cells(scored).first()
+    c = confusion_cells(scored).first()
     spark = scored.sparkSession
     rows = [(0, int(c["tn"]), int(c["fp"])), (1, int(c["fn"]), int(c["tp"]))]
     return spark.createDataFrame(rows, "label int, predicted_0 bigint, predicted_1 bigint")
@@ -70,7 +70,7 @@ def accuracy_and_f1(cells: DataFrame) -> DataFrame:
 
 def holdout_metrics(scored: DataFrame, score_col: str = "margin") -> DataFrame:
     """One row: test rows, accuracy, weighted F1 and exact AUC by ``score_col``."""
-    base = accuracy_and_f1(_cells(scored))
+    base = accuracy_and_f1(confusion_cells(scored))
     area = auc(scored, score_col)
     return _one_row_join(base, area).select(
         F.col("test_rows").cast("bigint"), "accuracy", "weighted_f1", F.col("auc").cast("double")
@@ -86,7 +86,7 @@ def _one_row_join(left: DataFrame, right: DataFrame) -> DataFrame:
 
 def precision_recall(scored: DataFrame) -> DataFrame:
     """Per class 0 and 1: precision, recall, F1 and support (undefined ratios are null)."""
-    c = _cells(scored)
+    c = confusion_cells(scored)
     tn, fp, fn, tp = (F.col(x) for x in ("tn", "fp", "fn", "tp"))
 
     def per_class(label: int, hit: Column, predicted: Column, support: Column) -> DataFrame:
@@ -111,7 +111,7 @@ def precision_recall(scored: DataFrame) -> DataFrame:
 
 def grouped_metrics(scored: DataFrame, group_cols: Sequence[str]) -> DataFrame:
     """Accuracy, precision and recall of class 1 per group."""
-    c = _cells(scored, group_cols)
+    c = confusion_cells(scored, group_cols)
     tn, fp, fn, tp, n = (F.col(x) for x in ("tn", "fp", "fn", "tp", "n"))
     return c.select(
         *group_cols,

@@ -24,7 +24,6 @@ from textsieve.functions import clean_text_sql
 from textsieve.operators.features import NUM_BUCKETS, hashing_tf, stop_words_remover, tokenizer
 
 CLEAN_COLUMN = "clean_text"
-MODEL_COLUMNS = (CLEAN_COLUMN, "tokens", "filtered_tokens", "rawFeatures", "features", "rawPrediction", "probability", "prediction")
 
 
 def cleaning_stage(text_col: str = "text") -> SQLTransformer:

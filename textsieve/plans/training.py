@@ -42,7 +42,6 @@ SAMPLE_MESSAGES = (
     "Your parcel #55-120 was dispatched today and should arrive on Monday.",
 )
 
-SCORE_COLUMNS = ("text", "label", "margin", "spam_probability", "prediction")
 
 
 @dataclass
