@@ -207,3 +207,34 @@ def _doc_freq(tokens_df: DataFrame) -> DataFrame:
         .groupBy("token")
         .agg(F.count(F.lit(1)).cast("bigint").alias("doc_freq"))
     )
+
+
+def sender_reputation(spark: SparkSession, root: str, window_days: int = 28, step_days: int = 7) -> DataFrame:
+    """Report-confirmed spam rate per sender domain over sliding windows of first arrival.
+
+    Windows are ``window_days`` long and start every ``step_days`` (UTC, aligned to
+    the epoch), so each message falls into ``window_days / step_days`` windows.
+    ``reported`` counts messages with a current user-report label, ``reported_spam``
+    those labelled spam, and ``spam_rate = (reported_spam + 1) / (reported + 2)`` is the
+    add-one smoothed rate used for blocking decisions.
+    """
+    first = first_deliveries(inbound(spark, root).select("message_id", "received_at", "sender"))
+    labels = feedback_jobs.current_labels(spark, root).select("message_id", "label")
+    rows = first.select("message_id", "received_at", sender_domain("sender").alias("domain")).where(
+        F.col("domain").isNotNull()
+    ).join(labels, "message_id", "left")
+    window = F.window("received_at", f"{window_days} days", f"{step_days} days")
+    grouped = rows.groupBy(window.alias("w"), "domain").agg(
+        F.count(F.lit(1)).cast("bigint").alias("messages"),
+        F.count("label").cast("bigint").alias("reported"),
+        F.count_if(F.col("label") == 1).cast("bigint").alias("reported_spam"),
+    )
+    return grouped.select(
+        F.col("w.start").alias("window_start"),
+        F.col("w.end").alias("window_end"),
+        "domain",
+        "messages",
+        "reported",
+        "reported_spam",
+        ((F.col("reported_spam") + 1) / (F.col("reported") + 2)).alias("spam_rate"),
+    )
