@@ -100,3 +100,30 @@ def test_cleaning_is_idempotent_and_case_blind(spark, texts):
 @pytest.mark.parametrize("value", ["abc", "a" * 30_000 + "!" + "b" * 10])
 def test_long_texts_are_cleaned_whole(spark, value):
     assert _apply(spark, [value], clean_text) == [value.replace("!", " ").lower()]
+
+
+def test_utc_calendar_ignores_session_time_zone(spark):
+    import datetime as dt
+
+    from textsieve.functions.time import utc_date, utc_month_start, utc_next_monday, utc_week_start
+
+    utc = dt.timezone.utc
+    stamps = [
+        dt.datetime(2026, 3, 1, 23, 30, tzinfo=utc),  # Sunday late evening UTC
+        dt.datetime(2026, 3, 2, 0, 0, tzinfo=utc),  # Monday 00:00 UTC exactly
+        dt.datetime(2026, 1, 31, 23, 59, 59, tzinfo=utc),
+    ]
+    want = [
+        (dt.date(2026, 3, 1), dt.date(2026, 2, 23), dt.date(2026, 3, 1), dt.date(2026, 3, 2)),
+        (dt.date(2026, 3, 2), dt.date(2026, 3, 2), dt.date(2026, 3, 1), dt.date(2026, 3, 9)),
+        (dt.date(2026, 1, 31), dt.date(2026, 1, 26), dt.date(2026, 1, 1), dt.date(2026, 2, 2)),
+    ]
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        for zone in ("UTC", "America/New_York", "Asia/Tokyo"):
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            df = spark.createDataFrame([(s,) for s in stamps], "ts timestamp")
+            got = [tuple(r) for r in df.select(utc_date("ts"), utc_week_start("ts"), utc_month_start("ts"), utc_next_monday("ts")).collect()]
+            assert got == want, zone
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)

@@ -24,15 +24,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from textsieve.functions.time import utc_next_monday
 from textsieve.operators.features import NUM_BUCKETS, hashed_term_counts, tokenize
 from textsieve.session import ensure_checkpoint_dir
 
 
-def next_monday(ts_col: str) -> F.Column:
-    """The first Monday 00:00 strictly after a timestamp, as a date: the week a report first counts for."""
-    return F.date_add(F.to_date(F.date_trunc("week", ts_col)), 7)
-
-
 def weekly_models(
     corpus: DataFrame,
     reports: DataFrame,
@@ -54,7 +50,7 @@ def weekly_models(
 
     # Label of each message from the week its latest report first counts.
     per_message = (
-        reports.withColumn("week", next_monday("reported_at"))
+        reports.withColumn("week", utc_next_monday("reported_at"))  # the week a report first counts for
         .groupBy("message_id", "week")
         .agg(F.max(F.struct("reported_at", "report_id", "label"))["label"].alias("lab"))
     )

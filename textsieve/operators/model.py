@@ -144,3 +144,12 @@ def save_model(model: PipelineModel, path: str) -> None:
 
 def load_model(path: str) -> PipelineModel:
     return PipelineModel.load(path)
+
+
+def prediction_preview(scored: DataFrame, text_col: str = "text", rows: int = 20, width: int = 50, order_by=None) -> DataFrame:
+    """Up to ``rows`` scored rows with the text cut to ``width`` characters, for a quick look.
+
+    With ``order_by`` the rows are the first ones in that order (a distributed top-k).
+    """
+    ordered = scored.orderBy(*order_by) if order_by else scored
+    return ordered.limit(rows).select(F.substring(F.col(text_col), 1, width).alias(text_col), "prediction")

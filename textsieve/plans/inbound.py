@@ -8,10 +8,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from textsieve.functions import clean_text, legacy_clean_text, mailbox_of, sender_domain
+from textsieve.functions.time import utc_month_start, utc_week_start
 from textsieve.operators.corpus import MIN_LENGTH
 from textsieve.operators.deliveries import first_deliveries, with_message_text
 from textsieve.operators.features import NUM_BUCKETS, hashed_term_counts, tokenize
 from textsieve.operators.metrics import grouped_metrics
+from textsieve.operators.model import prediction_preview as preview
 from textsieve.operators.model import score
 from textsieve.plans import corpus as corpus_jobs
 from textsieve.plans import feedback as feedback_jobs
@@ -102,7 +104,7 @@ def metrics_over_time(spark: SparkSession, root: str) -> DataFrame:
     """Weekly accuracy, precision and recall of the saved model on user-labelled messages."""
     labelled = feedback_jobs.current_labels(spark, root).select("message_id", "label")
     scored = inbound_scores(spark, root).select("message_id", "received_at", "prediction")
-    joined = labelled.join(scored, "message_id").withColumn("week_start", F.to_date(F.date_trunc("week", "received_at")))
+    joined = labelled.join(scored, "message_id").withColumn("week_start", utc_week_start("received_at"))
     return grouped_metrics(joined, ["week_start"]).select(
         "week_start", F.col("messages").cast("bigint"), "accuracy", "precision", "recall"
     )
@@ -138,7 +140,7 @@ def feature_drift(spark: SparkSession, root: str, num_buckets: int = NUM_BUCKETS
 
     first = first_deliveries(inbound(spark, root).select("message_id", "received_at", "subject", "body"))
     monthly = with_message_text(first).select(
-        F.to_date(F.date_trunc("month", "received_at")).alias("month"), clean_text(F.col("text")).alias("text")
+        utc_month_start("received_at").alias("month"), clean_text(F.col("text")).alias("text")
     )
     messages = monthly.groupBy("month").agg(F.count(F.lit(1)).cast("bigint").alias("messages"))
     per_bucket = (
@@ -238,3 +240,10 @@ def sender_reputation(spark: SparkSession, root: str, window_days: int = 28, ste
         "reported_spam",
         ((F.col("reported_spam") + 1) / (F.col("reported") + 2)).alias("spam_rate"),
     )
+
+
+def prediction_preview(spark: SparkSession, root: str, rows: int = 20) -> DataFrame:
+    """The first ``rows`` inbound messages by id with their text cut to 50 characters and prediction."""
+    first = first_deliveries(inbound(spark, root).select("message_id", "received_at", "subject", "body"))
+    scored = score(saved_standard_model(spark, root), with_message_text(first), keep=["message_id", "text"])
+    return preview(scored, rows=rows, order_by=["message_id"])

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from textsieve.functions import message_text, normalize_verdict
+from textsieve.functions.time import utc_date
 from textsieve.operators.model import score
 from textsieve.plans import contributions as contrib
 from textsieve.plans.training import saved_standard_model
@@ -88,7 +89,7 @@ def stream_report_counts(spark: SparkSession, root: str) -> DataFrame:
     )
     run_available(query)
     distinct_reports = spark.read.parquet(sink)
-    return distinct_reports.groupBy(F.to_date("day_start").alias("day"), "verdict").agg(
+    return distinct_reports.groupBy(utc_date("day_start").alias("day"), "verdict").agg(
         F.count(F.lit(1)).cast("bigint").alias("reports"),
         F.count_distinct("message_id").cast("bigint").alias("messages"),
     )
