@@ -42,7 +42,8 @@ u AS (
 ),
 first AS (
   SELECT message_id, concat_ws(' ', subject, body) AS text
-  FROM (SELECT *, row_number() OVER (PARTITION BY message_id ORDER BY received_at) AS rn FROM inbound_messages) AS x
+  FROM (SELECT *, row_number() OVER (PARTITION BY message_id ORDER BY received_at, subject NULLS FIRST, body NULLS FIRST) AS rn
+        FROM inbound_messages) AS x
   WHERE rn = 1
 ),
 ranked AS (

@@ -2,6 +2,7 @@
 
 from textsieve.plans import corpus_sql as c
 from textsieve.plans import inbound_sql as i
+from textsieve.plans import model_sql as m
 
 ORACLE_SQL: dict[str, str] = {
     "map_source_columns": c.MAP_SOURCE_COLUMNS_SQL,
@@ -27,4 +28,29 @@ ORACLE_SQL: dict[str, str] = {
     "ingest_contributions": i.INGEST_CONTRIBUTIONS_SQL,
     "stream_ingest_contributions": i.INGEST_CONTRIBUTIONS_SQL,
     "stream_report_counts": i.STREAM_REPORT_COUNTS_SQL,
+    "tokenize_messages": m.TOKENIZE_MESSAGES_SQL,
+    "top_terms_per_class": m.TOP_TERMS_PER_CLASS_SQL,
+    "hashed_term_counts": m.HASHED_TERM_COUNTS_SQL,
+    "bucket_collisions": m.BUCKET_COLLISIONS_SQL,
+    "idf_weights": m.IDF_WEIGHTS_SQL,
+    "tfidf_features": m.TFIDF_FEATURES_SQL,
+    "naive_bayes_params": m.NAIVE_BAYES_PARAMS_SQL,
+    "score_batch": m.SCORE_BATCH_SQL,
+    "model_round_trip": m.MODEL_ROUND_TRIP_SQL,
+    "confusion_counts": m.CONFUSION_COUNTS_SQL,
+    "confusion_matrix": m.CONFUSION_MATRIX_SQL,
+    "holdout_metrics": m.HOLDOUT_METRICS_SQL,
+    "precision_recall": m.PRECISION_RECALL_SQL,
+    "roc_curve": m.ROC_CURVE_SQL,
+    "train_and_evaluate": m.TRAIN_AND_EVALUATE_SQL,
+    "score_inbound_batch": m.SCORE_INBOUND_BATCH_SQL,
+    "score_stream": m.SCORE_STREAM_SQL,
+    "score_mail_archive": m.SCORE_MAIL_ARCHIVE_SQL,
+    "spam_rate_by_sender_domain": m.SPAM_RATE_BY_SENDER_DOMAIN_SQL,
+    "metrics_over_time": m.METRICS_OVER_TIME_SQL,
+    "flag_suspect_contributions": m.FLAG_SUSPECT_CONTRIBUTIONS_SQL,
+    "contributor_agreement": m.CONTRIBUTOR_AGREEMENT_SQL,
+    "emerging_spam_terms": m.EMERGING_SPAM_TERMS_SQL,
+    "feature_drift": m.FEATURE_DRIFT_SQL,
+    "sender_reputation": m.SENDER_REPUTATION_SQL,
 }
