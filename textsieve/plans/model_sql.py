@@ -8,7 +8,7 @@ likelihoods follow the formulas of ``textsieve.operators.model``.
 """
 
 from textsieve.plans.corpus_sql import CLEAN_TEXT_SQL, CORPUS_SQL, STRIP_SQL, TRAIN_TEST_SPLIT_SQL
-from textsieve.plans.inbound_sql import APPLY_USER_REPORTS_SQL
+from textsieve.plans.inbound_sql import APPLY_USER_REPORTS_SQL, INGEST_CONTRIBUTIONS_SQL
 
 # MLlib's default English stop words (StopWordsRemover, "english"), in MLlib's order.
 ENGLISH_STOP_WORDS = (
@@ -424,3 +424,47 @@ SELECT make_timestamp(k * {_WEEK_US}) AS window_start, make_timestamp(k * {_WEEK
        (count(*) FILTER (WHERE f.label = 1) + 1.0) / (count(f.label) + 2.0) AS spam_rate
 FROM w LEFT JOIN feedback f ON f.message_id = w.message_id GROUP BY k, domain
 """
+
+
+def _split_of(corpus_sql: str) -> str:
+    return f"""
+SELECT text, label,
+       CASE WHEN CAST(('0x' || substr(md5('42:' || text), 1, 8)) AS UBIGINT) % 100 < 80 THEN 'train' ELSE 'test' END AS split
+FROM ({corpus_sql}) AS c
+"""
+
+
+def _evaluation_sql(corpus_sql: str, leading: str = "") -> str:
+    body = f"""
+WITH {model_ctes(corpus_sql, _split_of(corpus_sql), _TEST_SCORED)},
+scores AS (
+  SELECT s.text, s.label, q.margin, CAST(q.margin > 0 AS INTEGER) AS prediction
+  FROM split s JOIN scored q ON q.id = s.text WHERE s.split = 'test'
+),{_METRICS}
+SELECT {leading}(SELECT count(*) FROM split) AS corpus_rows, (SELECT count(*) FROM split WHERE split = 'train') AS train_rows,
+       test_rows, accuracy, weighted_f1, auc FROM quality, area
+"""
+    return body
+
+
+_MERGED_CORPUS = f"SELECT text, label FROM ({INGEST_CONTRIBUTIONS_SQL}) AS merged"
+
+RETRAIN_VERSIONED_SQL = _evaluation_sql(_MERGED_CORPUS, "'v2' AS version, ")
+
+_FEEDBACK_ROWS = f"""
+SELECT {CLEAN_TEXT_SQL.format(col="text")} AS text, label FROM ({APPLY_USER_REPORTS_SQL}) AS f
+"""
+
+_COMBINED_CORPUS = f"""
+SELECT text, CAST(max(label) AS INTEGER) AS label FROM (
+  SELECT text, label FROM ({CORPUS_SQL}) AS c
+  UNION ALL SELECT text, label FROM ({_FEEDBACK_ROWS}) AS f WHERE length(text) > 10
+) AS u GROUP BY text
+"""
+
+_NEW_FEEDBACK_TEXTS = f"""
+SELECT count(DISTINCT f.text) FROM ({_FEEDBACK_ROWS}) AS f
+WHERE length(f.text) > 10 AND f.text NOT IN (SELECT text FROM ({CORPUS_SQL}) AS c)
+"""
+
+RETRAIN_WITH_FEEDBACK_SQL = _evaluation_sql(_COMBINED_CORPUS, f"({_NEW_FEEDBACK_TEXTS}) AS feedback_rows, ")

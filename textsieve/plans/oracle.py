@@ -53,4 +53,6 @@ ORACLE_SQL: dict[str, str] = {
     "emerging_spam_terms": m.EMERGING_SPAM_TERMS_SQL,
     "feature_drift": m.FEATURE_DRIFT_SQL,
     "sender_reputation": m.SENDER_REPUTATION_SQL,
+    "retrain_versioned": m.RETRAIN_VERSIONED_SQL,
+    "retrain_with_feedback": m.RETRAIN_WITH_FEEDBACK_SQL,
 }
