@@ -16,6 +16,18 @@ from pyspark.sql import SparkSession
 
 WORKSPACE_CONF = "spark.textsieve.workspace"
 
+# Settings the jobs are designed for on a cluster; pass them to the session builder.
+CLUSTER_SETTINGS = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+}
+
 
 def local_session(app_name: str = "textsieve", cores: str = "*", shuffle_partitions: int = 8) -> SparkSession:
     """A local session with the settings the jobs expect (UTC, AQE, no UI)."""
