@@ -1,9 +1,8 @@
 """DuckDB statements that recompute the spam model and its scores independently of MLlib.
 
 Tokens are split at spaces and filtered with MLlib's English stop words;
-buckets are MurmurHash3 x86 32-bit (seed 42) of each token's bytes, read as a
-signed integer, non-negative remainder modulo 10,000 (cleaned tokens are
-ASCII, so a token's bytes are its character codes). IDF, priors and log
+buckets are MurmurHash3 x86 32-bit (seed 42) of each token's UTF-8 bytes,
+read as a signed integer, non-negative remainder modulo 10,000. IDF, priors and log
 likelihoods follow the formulas of ``textsieve.operators.model``.
 """
 
@@ -50,7 +49,8 @@ def _mixh(h: str, k: str) -> str:
 
 
 def _byte(pos: str) -> str:
-    return f"CAST(ascii(substr(token, {pos}, 1)) AS UBIGINT)"
+    """Byte ``pos`` (1-based) of the token's UTF-8 encoding, read from its hex form ``hx``."""
+    return f"CAST(('0x' || substr(hx, 2 * ({pos}) - 1, 2)) AS UBIGINT)"
 
 
 _BLOCK = (
@@ -66,9 +66,9 @@ _TAIL = (
 def bucket_ctes(tokens_relation: str) -> str:
     """CTEs ending in ``buckets(token, bucket)`` for the distinct tokens of ``tokens_relation(token)``."""
     return f"""
-h0 AS (SELECT DISTINCT token, length(token) AS n FROM {tokens_relation}),
+h0 AS (SELECT token, hex(encode(token)) AS hx, octet_length(encode(token)) AS n FROM (SELECT DISTINCT token FROM {tokens_relation}) AS d),
 h1 AS (
-  SELECT token, n,
+  SELECT token, hx, n,
          list_reduce(list_transform(range(n // 4), lambda i: {_BLOCK}), lambda h, k: {_mixh('h', 'k')}, 42::UBIGINT) AS h
   FROM h0
 ),
@@ -100,23 +100,30 @@ FROM ranked r JOIN sizes s ON s.label = r.label WHERE rank <= 20
 """
 
 
-def model_ctes(corpus_sql: str = CORPUS_SQL, split_sql: str = TRAIN_TEST_SPLIT_SQL, scored_sql: str | None = None) -> str:
+def model_ctes(
+    corpus_sql: str = CORPUS_SQL,
+    split_sql: str = TRAIN_TEST_SPLIT_SQL,
+    scored_sql: str | None = None,
+    scored_tokens: str | None = None,
+) -> str:
     """CTEs of the model trained on the 'train' rows of ``split_sql``.
 
     Defines ``split(text, label, split)``, ``counts(text, bucket, tf)`` for the corpus,
     ``idf(bucket, doc_freq, idf)``, ``params(label, bucket, log_prior, log_likelihood)``
     and ``weights(bucket, idf, w)`` with ``w = idf * (ll_1 - ll_0)``, ``prior_gap``.
     When ``scored_sql(id, text)`` is given, its cleaned texts' tokens are bucketed too
-    and ``scored(id, margin)`` holds their margins.
+    and ``scored(id, margin)`` holds their margins; ``scored_tokens`` replaces the
+    token expression over the scored relation.
     """
-    scored_tokens = ""
+    token_expr = scored_tokens or filtered_tokens_sql("text")
+    extra_tokens = ""
     scored = ""
     if scored_sql:
-        scored_tokens = f"UNION ALL SELECT unnest({filtered_tokens_sql('text')}) AS token FROM ({scored_sql}) AS s"
+        extra_tokens = f"UNION ALL SELECT unnest({token_expr}) AS token FROM ({scored_sql}) AS s"
         scored = f""",
 scored_counts AS (
   SELECT s.id, b.bucket, count(*) AS tf
-  FROM (SELECT id, unnest({filtered_tokens_sql('text')}) AS token FROM ({scored_sql}) AS q) AS s
+  FROM (SELECT id, unnest({token_expr}) AS token FROM ({scored_sql}) AS q) AS s
   JOIN buckets b ON b.token = s.token GROUP BY s.id, b.bucket
 ),
 scored AS (
@@ -128,7 +135,7 @@ scored AS (
 split AS ({split_sql}),
 all_tokens AS (
   SELECT unnest({filtered_tokens_sql('text')}) AS token FROM split
-  {scored_tokens}
+  {extra_tokens}
 ),
 {bucket_ctes('all_tokens')},
 counts AS (
@@ -468,3 +475,23 @@ WHERE length(f.text) > 10 AND f.text NOT IN (SELECT text FROM ({CORPUS_SQL}) AS
 """
 
 RETRAIN_WITH_FEEDBACK_SQL = _evaluation_sql(_COMBINED_CORPUS, f"({_NEW_FEEDBACK_TEXTS}) AS feedback_rows, ")
+
+
+_WHITE = r"[ \t\n\x0B\f\r]"
+
+# Raw text split like Java's String.split on one white-space character: empty pieces before or
+# between separators stay, trailing empty pieces are dropped, and an empty text is one empty piece.
+_RAW_SCORED = f"""
+SELECT id, id AS text,
+       list_filter(
+         CASE WHEN id = '' THEN [''] ELSE list_slice(parts, 1, coalesce(list_max(list_transform(
+              range(1, len(parts) + 1), lambda i: CASE WHEN parts[i] <> '' THEN i END)), 0)) END,
+         lambda x: NOT list_contains({_STOP}, x)) AS tokens
+FROM (SELECT DISTINCT body AS id, regexp_split_to_array(lower(body), '{_WHITE}') AS parts FROM inbound_messages) AS b
+"""
+
+SCORE_RAW_TEXT_LEGACY_SQL = f"""
+WITH {model_ctes(scored_sql=_RAW_SCORED, scored_tokens="tokens")}
+SELECT m.message_id, q.margin, CAST(q.margin > 0 AS INTEGER) AS prediction
+FROM inbound_messages m JOIN scored q ON q.id = m.body
+"""

@@ -55,4 +55,5 @@ ORACLE_SQL: dict[str, str] = {
     "sender_reputation": m.SENDER_REPUTATION_SQL,
     "retrain_versioned": m.RETRAIN_VERSIONED_SQL,
     "retrain_with_feedback": m.RETRAIN_WITH_FEEDBACK_SQL,
+    "score_raw_text_legacy": m.SCORE_RAW_TEXT_LEGACY_SQL,
 }
