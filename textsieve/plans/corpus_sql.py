@@ -137,3 +137,6 @@ SELECT text, label,
        CASE WHEN CAST(('0x' || substr(md5('42:' || text), 1, 8)) AS UBIGINT) % 100 < 80 THEN 'train' ELSE 'test' END AS split
 FROM ({CORPUS_SQL}) AS c
 """
+
+# With the configured limit 0 the archive is not capped, so sampling returns every row.
+SAMPLE_SOURCE_SQL = "SELECT file, message FROM mail_archive"

@@ -495,3 +495,37 @@ WITH {model_ctes(scored_sql=_RAW_SCORED, scored_tokens="tokens")}
 SELECT m.message_id, q.margin, CAST(q.margin > 0 AS INTEGER) AS prediction
 FROM inbound_messages m JOIN scored q ON q.id = m.body
 """
+
+
+def _samples_scored(messages) -> str:
+    rows = ", ".join(
+        "(" + str(i) + ", " + ("NULL" if m is None else "'" + m.replace("'", "''") + "'") + ")" for i, m in enumerate(messages)
+    )
+    return f"""
+SELECT i AS id, raw, {CLEAN_TEXT_SQL.format(col="coalesce(raw, '')")} AS text FROM (VALUES {rows}) AS v(i, raw)
+"""
+
+
+def score_samples_sql(messages) -> str:
+    """Scores of given raw messages with the standard model; one row per message."""
+    return f"""
+WITH {model_ctes(scored_sql=_samples_scored(messages))}
+SELECT v.raw AS text, q.margin, 1.0 / (1.0 + exp(-q.margin)) AS spam_probability,
+       CASE WHEN q.margin > 0 THEN 1.0 ELSE 0.0 END AS prediction
+FROM ({_samples_scored(messages)}) AS v JOIN scored q ON q.id = v.id
+"""
+
+
+PREDICTION_PREVIEW_SQL = f"""
+WITH {model_ctes(scored_sql=_INBOUND_SCORED)}
+SELECT substr(f.text, 1, 50) AS text, CAST(q.margin > 0 AS INTEGER) AS prediction
+FROM ({_FIRST_DELIVERY}) AS f JOIN scored q ON q.id = f.message_id
+ORDER BY f.message_id LIMIT 20
+"""
+
+STREAM_SPAM_RATE_WINDOWS_SQL = f"""
+WITH {model_ctes(scored_sql=_INBOUND_SCORED)}
+SELECT date_trunc('hour', f.received_at AT TIME ZONE 'UTC') AS window_start, count(*) AS messages,
+       count(*) FILTER (WHERE q.margin > 0) AS predicted_spam, avg(1.0 / (1.0 + exp(-q.margin))) AS mean_probability
+FROM ({_FIRST_DELIVERY}) AS f JOIN scored q ON q.id = f.message_id GROUP BY 1
+"""

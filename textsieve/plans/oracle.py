@@ -3,6 +3,7 @@
 from textsieve.plans import corpus_sql as c
 from textsieve.plans import inbound_sql as i
 from textsieve.plans import model_sql as m
+from textsieve.plans.training import SAMPLE_MESSAGES
 
 ORACLE_SQL: dict[str, str] = {
     "map_source_columns": c.MAP_SOURCE_COLUMNS_SQL,
@@ -56,4 +57,8 @@ ORACLE_SQL: dict[str, str] = {
     "retrain_versioned": m.RETRAIN_VERSIONED_SQL,
     "retrain_with_feedback": m.RETRAIN_WITH_FEEDBACK_SQL,
     "score_raw_text_legacy": m.SCORE_RAW_TEXT_LEGACY_SQL,
+    "score_samples": m.score_samples_sql(SAMPLE_MESSAGES),
+    "prediction_preview": m.PREDICTION_PREVIEW_SQL,
+    "sample_source": c.SAMPLE_SOURCE_SQL,
+    "stream_spam_rate_windows": m.STREAM_SPAM_RATE_WINDOWS_SQL,
 }
