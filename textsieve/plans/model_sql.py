@@ -529,3 +529,103 @@ SELECT date_trunc('hour', f.received_at AT TIME ZONE 'UTC') AS window_start, cou
        count(*) FILTER (WHERE q.margin > 0) AS predicted_spam, avg(1.0 / (1.0 + exp(-q.margin))) AS mean_probability
 FROM ({_FIRST_DELIVERY}) AS f JOIN scored q ON q.id = f.message_id GROUP BY 1
 """
+
+
+# Week-by-week retraining, stated directly: for every week, its own training set and model.
+WEEKLY_RETRAIN_BACKTEST_SQL = f"""
+WITH r AS (SELECT DISTINCT ON (report_id) report_id, message_id, reported_at, verdict FROM user_reports),
+usable AS (
+  SELECT r.report_id, r.message_id, r.reported_at,
+         CASE replace(lower({STRIP_SQL.format(col='r.verdict')}), ' ', '_')
+           WHEN 'spam' THEN 1 WHEN 'phishing' THEN 1 WHEN 'not_spam' THEN 0 WHEN 'ham' THEN 0 END AS label,
+         CAST(date_trunc('week', r.reported_at AT TIME ZONE 'UTC') AS DATE) AS week
+  FROM r WHERE r.message_id IN (SELECT message_id FROM inbound_messages)
+),
+known AS (SELECT * FROM usable WHERE label IS NOT NULL),
+message_text AS (
+  SELECT message_id, {CLEAN_TEXT_SQL.format(col="concat_ws(' ', subject, body)")} AS text
+  FROM (SELECT *, row_number() OVER (PARTITION BY message_id ORDER BY received_at, subject NULLS FIRST, body NULLS FIRST) AS rn
+        FROM inbound_messages) AS x WHERE rn = 1
+),
+first_week AS (SELECT message_id, min(week) AS week FROM known GROUP BY message_id),
+weeks AS (SELECT DISTINCT week FROM first_week),
+feedback AS (
+  SELECT w.week, k.message_id, arg_max(k.label, (k.reported_at, k.report_id)) AS label
+  FROM weeks w JOIN known k ON k.reported_at < CAST(w.week AS TIMESTAMP) AT TIME ZONE 'UTC'
+  GROUP BY w.week, k.message_id
+),
+train AS (
+  SELECT week, text, max(label) AS label FROM (
+    SELECT w.week, c.text, c.label FROM weeks w CROSS JOIN ({CORPUS_SQL}) AS c
+    UNION ALL
+    SELECT f.week, t.text, f.label FROM feedback f JOIN message_text t ON t.message_id = f.message_id WHERE length(t.text) > 10
+  ) AS u GROUP BY week, text
+),
+tests AS (
+  SELECT fw.week, k.message_id, arg_max(k.label, (k.reported_at, k.report_id)) AS label
+  FROM first_week fw JOIN known k ON k.message_id = fw.message_id AND k.week = fw.week
+  GROUP BY fw.week, k.message_id
+),
+test_texts AS (SELECT t.week, t.message_id, t.label, m.text FROM tests t JOIN message_text m ON m.message_id = t.message_id),
+all_tokens AS (
+  SELECT unnest({filtered_tokens_sql('text')}) AS token FROM train
+  UNION ALL SELECT unnest({filtered_tokens_sql('text')}) AS token FROM test_texts
+),
+{bucket_ctes('all_tokens')},
+text_counts AS (
+  SELECT s.text, b.bucket, CAST(count(*) AS DOUBLE) AS tf
+  FROM (SELECT DISTINCT text FROM train) AS d, LATERAL (SELECT d.text, unnest({filtered_tokens_sql('d.text')}) AS token) AS s
+  JOIN buckets b ON b.token = s.token GROUP BY s.text, b.bucket
+),
+sizes AS (
+  SELECT week, count(*) AS n, count(*) FILTER (WHERE label = 0) AS n0, count(*) FILTER (WHERE label = 1) AS n1 FROM train GROUP BY week
+),
+all_buckets AS (SELECT CAST(range AS INTEGER) AS bucket FROM range({NUM_BUCKETS})),
+doc_freq AS (SELECT t.week, c.bucket, count(*) AS df FROM train t JOIN text_counts c ON c.text = t.text GROUP BY t.week, c.bucket),
+idf AS (
+  SELECT s.week, a.bucket, ln((s.n + 1.0) / (coalesce(d.df, 0) + 1.0)) AS idf
+  FROM sizes s CROSS JOIN all_buckets a LEFT JOIN doc_freq d ON d.week = s.week AND d.bucket = a.bucket
+),
+class_sums AS (
+  SELECT t.week, t.label, c.bucket, sum(c.tf * i.idf) AS s
+  FROM train t JOIN text_counts c ON c.text = t.text JOIN idf i ON i.week = t.week AND i.bucket = c.bucket
+  GROUP BY t.week, t.label, c.bucket
+),
+totals AS (SELECT week, label, sum(s) AS total FROM class_sums GROUP BY week, label),
+weights AS (
+  SELECT i.week, i.bucket,
+         i.idf * (ln((coalesce(s1.s, 0) + 1.0) / (t1.total + {NUM_BUCKETS})) - ln((coalesce(s0.s, 0) + 1.0) / (t0.total + {NUM_BUCKETS}))) AS w
+  FROM idf i
+  JOIN totals t0 ON t0.week = i.week AND t0.label = 0
+  JOIN totals t1 ON t1.week = i.week AND t1.label = 1
+  LEFT JOIN class_sums s0 ON s0.week = i.week AND s0.bucket = i.bucket AND s0.label = 0
+  LEFT JOIN class_sums s1 ON s1.week = i.week AND s1.bucket = i.bucket AND s1.label = 1
+),
+priors AS (SELECT week, ln((n1 + 1.0) / (n + 2.0)) - ln((n0 + 1.0) / (n + 2.0)) AS gap FROM sizes),
+test_counts AS (
+  SELECT s.week, s.message_id, b.bucket, count(*) AS tf
+  FROM (SELECT week, message_id, unnest({filtered_tokens_sql('text')}) AS token FROM test_texts) AS s
+  JOIN buckets b ON b.token = s.token GROUP BY s.week, s.message_id, b.bucket
+),
+scores AS (
+  SELECT t.week, t.message_id, t.label, p.gap + coalesce(sum(c.tf * w.w), 0) AS margin
+  FROM test_texts t JOIN priors p ON p.week = t.week
+  LEFT JOIN test_counts c ON c.week = t.week AND c.message_id = t.message_id
+  LEFT JOIN weights w ON w.week = c.week AND w.bucket = c.bucket
+  GROUP BY t.week, t.message_id, t.label, p.gap
+),
+by_margin AS (
+  SELECT week, margin, count(*) FILTER (WHERE label = 1) AS pos, count(*) FILTER (WHERE label = 0) AS neg FROM scores GROUP BY week, margin
+),
+ranked AS (
+  SELECT *, coalesce(sum(neg) OVER (PARTITION BY week ORDER BY margin ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS neg_below
+  FROM by_margin
+),
+area AS (
+  SELECT week, CASE WHEN sum(pos) > 0 AND sum(neg) > 0 THEN sum(pos * (neg_below + neg / 2.0)) / (sum(pos) * sum(neg)) END AS auc
+  FROM ranked GROUP BY week
+)
+SELECT s.week AS week_start, z.n AS train_rows, count(*) AS test_rows,
+       count(*) FILTER (WHERE CAST(s.margin > 0 AS INTEGER) = s.label) / count(*) AS accuracy, any_value(a.auc) AS auc
+FROM scores s JOIN sizes z ON z.week = s.week JOIN area a ON a.week = s.week GROUP BY s.week, z.n
+"""

@@ -61,4 +61,5 @@ ORACLE_SQL: dict[str, str] = {
     "prediction_preview": m.PREDICTION_PREVIEW_SQL,
     "sample_source": c.SAMPLE_SOURCE_SQL,
     "stream_spam_rate_windows": m.STREAM_SPAM_RATE_WINDOWS_SQL,
+    "weekly_retrain_backtest": m.WEEKLY_RETRAIN_BACKTEST_SQL,
 }
