@@ -45,7 +45,7 @@ def test_vocabulary_size_is_within_five_percent(spark):
 
 def test_binned_raw_score_auc_is_close_to_exact(spark):
     root = data_dir("sf0.01")
-    got = training.auc_reference_default(spark, root).first()
+    got = training.auc_by_raw_score(spark, root).first()
     run = training.standard_run(spark, root)
     raw = run.model.transform(run.test).select("label", vector_to_array("rawPrediction")[1].alias("raw_1"))
     exact = auc(raw, "raw_1").first()["auc"]

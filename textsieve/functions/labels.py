@@ -1,4 +1,4 @@
-"""Label rules: the substring rule of the original job, explicit value maps,
+"""Label rules: the spam substring rule, explicit value maps,
 user-report verdicts and community-contribution labels."""
 
 from __future__ import annotations

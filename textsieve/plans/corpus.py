@@ -162,5 +162,5 @@ def train_test_split(spark: SparkSession, root: str) -> DataFrame:
 
 
 def random_split_legacy(spark: SparkSession, root: str) -> DataFrame:
-    """Spark's seeded randomSplit of the published corpus table, as the original job did."""
+    """Spark's seeded randomSplit of the published corpus table (legacy split; depends on partitioning)."""
     return random_split(publish_corpus_table(spark, root))

@@ -41,7 +41,7 @@ def normalize_text(spark: SparkSession, root: str) -> DataFrame:
 
 
 def normalize_text_legacy(spark: SparkSession, root: str) -> DataFrame:
-    """The original job's cleaning order on every inbound body; ``kept`` is its length filter."""
+    """The legacy cleaning order on every inbound body; ``kept`` is its length filter."""
     body = legacy_clean_text(F.col("body"))
     return inbound(spark, root).select("message_id", body.alias("body_legacy"), (F.length(body) > MIN_LENGTH).alias("kept"))
 

@@ -200,7 +200,7 @@ def roc_curve(spark: SparkSession, root: str) -> DataFrame:
     return metrics.roc_curve(score_batch(spark, root))
 
 
-def auc_reference_default(spark: SparkSession, root: str) -> DataFrame:
+def auc_by_raw_score(spark: SparkSession, root: str) -> DataFrame:
     """AUC ranking test rows by the raw class-1 score with MLlib's default evaluator (1,000 bins)."""
     run = standard_run(spark, root)
     predictions = run.model.transform(run.test).persist(StorageLevel.MEMORY_AND_DISK)
@@ -223,7 +223,10 @@ def model_round_trip(spark: SparkSession, root: str) -> DataFrame:
 
 
 def score_raw_text_legacy(spark: SparkSession, root: str) -> DataFrame:
-    """Score every inbound row on its raw body with no cleaning, as the original job scored new text."""
+    """Score every inbound row on its raw body with no cleaning (legacy scoring of new text).
+
+    Punctuation and line breaks stay in the tokens, so 'now!' and 'now' hash differently.
+    """
     model = legacy_raw_model(standard_run(spark, root).model, "body")
     inbound = read_table(spark, root, "inbound_messages").select("message_id", "body")
     return score(model, inbound, keep=["message_id"]).select("message_id", "margin", "prediction")
