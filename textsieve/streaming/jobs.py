@@ -3,8 +3,8 @@
 * ``score_stream``: stateless scoring of every delivered row into an append-only sink.
 * ``stream_dedup_deliveries``: each message id passes once; the seen ids are
   streaming state, so a late repeat is dropped however late it arrives.
-* ``stream_report_counts``: replayed reports are dropped by report id (state),
-  and the distinct reports are rolled up per UTC day and verdict.
+* ``stream_report_counts``: streaming aggregations count distinct reports and
+  distinct messages per UTC day and verdict, replays dropped by streaming state.
 * ``stream_spam_rate_windows``: the earliest delivery per message id is kept
   as streaming state (an update-mode minimum); every change is logged per
   micro-batch and rolled up into hourly windows of that earliest arrival.
@@ -22,6 +22,8 @@ from textsieve.functions.time import utc_date
 from textsieve.operators.model import score
 from textsieve.plans import contributions as contrib
 from textsieve.plans.training import saved_standard_model
+from textsieve.session import path_exists
+from textsieve.sources.catalog import VersionedTable
 from textsieve.streaming.common import read_table_stream, run_available, stream_dirs
 
 SCORE_COLUMNS = ("message_id", "received_at", "margin", "spam_probability", "prediction")
@@ -45,7 +47,7 @@ def score_stream(spark: SparkSession, root: str, trigger_available_now: bool = T
         .start()
     )
     run_available(query)
-    return spark.read.parquet(sink).select(*SCORE_COLUMNS)
+    return spark.read.schema(scored.schema).parquet(sink).select(*SCORE_COLUMNS)
 
 
 def stream_dedup_deliveries(spark: SparkSession, root: str) -> DataFrame:
@@ -65,33 +67,53 @@ def stream_dedup_deliveries(spark: SparkSession, root: str) -> DataFrame:
         .start()
     )
     run_available(query)
-    return spark.read.parquet(sink)
+    return spark.read.schema(rows.schema).parquet(sink)
 
 
 def stream_report_counts(spark: SparkSession, root: str) -> DataFrame:
-    """Daily report and message counts per normalised verdict, replayed reports counted once."""
-    checkpoint, sink = stream_dirs(spark, root, "stream_report_counts")
+    """Daily report and message counts per normalised verdict, replayed reports counted once.
+
+    Two streaming aggregations over the report stream keep the counts up to date:
+    one drops replayed report ids and counts reports per UTC day and verdict, the
+    other drops repeated (day, verdict, message) triples and counts messages. Both
+    keep their de-duplication and count state in their checkpoints and write the
+    whole (day x verdict sized) result after every micro-batch as a new version.
+    """
+    base_checkpoint, sink = stream_dirs(spark, root, "stream_report_counts")
     reports = read_table_stream(spark, root, "user_reports").select(
         "report_id",
         "message_id",
         F.window("reported_at", "1 day")["start"].alias("day_start"),
         normalize_verdict("verdict").alias("verdict"),
     )
-    query = (
-        reports.dropDuplicates(["report_id"])
-        .writeStream.format("parquet")
-        .option("checkpointLocation", checkpoint)
-        .option("path", sink)
-        .outputMode("append")
-        .queryName("stream_report_counts")
-        .trigger(availableNow=True)
-        .start()
+    counted = {
+        "reports": reports.dropDuplicates(["report_id"]),
+        "messages": reports.dropDuplicates(["day_start", "verdict", "message_id"]),
+    }
+    tables = {}
+    for name, rows in counted.items():
+        table = VersionedTable(spark, f"{sink}/{name}")
+        tables[name] = table
+        totals = rows.groupBy("day_start", "verdict").agg(F.count(F.lit(1)).cast("bigint").alias(name))
+        query = (
+            totals.writeStream.outputMode("complete")
+            .option("checkpointLocation", f"{base_checkpoint}/{name}")
+            .foreachBatch(lambda batch, batch_id, table=table: table.commit(batch))
+            .queryName(f"stream_report_counts_{name}")
+            .trigger(availableNow=True)
+            .start()
+        )
+        run_available(query)
+    if not all(t.exists() for t in tables.values()):
+        return spark.createDataFrame([], "day date, verdict string, reports bigint, messages bigint")
+    by_reports = tables["reports"].read()
+    by_messages = tables["messages"].read()
+    joined = by_reports.join(
+        by_messages,
+        (by_reports["day_start"] == by_messages["day_start"]) & by_reports["verdict"].eqNullSafe(by_messages["verdict"]),
     )
-    run_available(query)
-    distinct_reports = spark.read.parquet(sink)
-    return distinct_reports.groupBy(utc_date("day_start").alias("day"), "verdict").agg(
-        F.count(F.lit(1)).cast("bigint").alias("reports"),
-        F.count_distinct("message_id").cast("bigint").alias("messages"),
+    return joined.select(
+        utc_date(by_reports["day_start"]).alias("day"), by_reports["verdict"], "reports", "messages"
     )
 
 
@@ -125,6 +147,8 @@ def stream_spam_rate_windows(spark: SparkSession, root: str) -> DataFrame:
         .start()
     )
     run_available(query)
+    if not path_exists(spark, sink):
+        return spark.createDataFrame([], "window_start timestamp, messages bigint, predicted_spam bigint, mean_probability double")
     changes = spark.read.parquet(sink)
     per_message = changes.groupBy("message_id").agg(
         F.min(F.struct("received_at", "spam_probability", "prediction")).alias("_m")
