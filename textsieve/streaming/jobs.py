@@ -23,12 +23,17 @@ from textsieve.operators.model import score
 from textsieve.plans import contributions as contrib
 from textsieve.plans.training import saved_standard_model
 from textsieve.session import path_exists
-from textsieve.sources.catalog import VersionedTable
+from textsieve.plans.corpus import CATALOG_DB
+from textsieve.sources.catalog import VersionedTable, register_table
 from textsieve.streaming.common import read_table_stream, run_available, stream_dirs
 
 SCORE_COLUMNS = ("message_id", "received_at", "margin", "spam_probability", "prediction")
 
 
+def _columns(df: DataFrame) -> str:
+    return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema.fields)
+
+
 def score_stream(spark: SparkSession, root: str, trigger_available_now: bool = True) -> DataFrame:
     """Score inbound rows as they arrive, appending one prediction per delivered row to a sink."""
     checkpoint, sink = stream_dirs(spark, root, "score_stream")
@@ -47,6 +52,7 @@ def score_stream(spark: SparkSession, root: str, trigger_available_now: bool = T
         .start()
     )
     run_available(query)
+    register_table(spark, CATALOG_DB, "inbound_stream_predictions", sink, _columns(scored))
     return spark.read.schema(scored.schema).parquet(sink).select(*SCORE_COLUMNS)
 
 
@@ -67,6 +73,7 @@ def stream_dedup_deliveries(spark: SparkSession, root: str) -> DataFrame:
         .start()
     )
     run_available(query)
+    register_table(spark, CATALOG_DB, "inbound_first_deliveries", sink, _columns(rows))
     return spark.read.schema(rows.schema).parquet(sink)
 
 
