@@ -13,6 +13,10 @@ from pyspark.sql import functions as F
 
 from textsieve.functions import message_text
 
+# Columns of a first delivery that the scoring and feedback jobs share. Using the same columns
+# everywhere makes their plans identical, so Spark reuses one shuffle of the inbound table.
+FIRST_DELIVERY_COLUMNS = ("message_id", "received_at", "sender", "subject", "body")
+
 
 def first_deliveries(inbound: DataFrame, id_col: str = "message_id", time_col: str = "received_at") -> DataFrame:
     """One row per id with the columns of its earliest delivery and ``deliveries`` (all rows)."""

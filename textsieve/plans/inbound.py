@@ -10,14 +10,14 @@ from pyspark.sql import functions as F
 from textsieve.functions import clean_text, legacy_clean_text, mailbox_of, sender_domain
 from textsieve.functions.time import utc_month_start, utc_week_start
 from textsieve.operators.corpus import MIN_LENGTH
-from textsieve.operators.deliveries import first_deliveries, with_message_text
+from textsieve.operators.deliveries import FIRST_DELIVERY_COLUMNS, first_deliveries, with_message_text
 from textsieve.operators.features import NUM_BUCKETS, hashed_term_counts, tokenize
 from textsieve.operators.metrics import grouped_metrics
 from textsieve.operators.model import prediction_preview as preview
 from textsieve.operators.model import score
 from textsieve.plans import corpus as corpus_jobs
 from textsieve.plans import feedback as feedback_jobs
-from textsieve.plans.training import saved_standard_model
+from textsieve.plans.training import standard_model
 from textsieve.session import workspace
 from textsieve.sources.catalog import publish_table
 from textsieve.sources.loading import read_table
@@ -65,8 +65,8 @@ def message_length_profile(spark: SparkSession, root: str, accuracy: int = 10_00
 
 def inbound_scores(spark: SparkSession, root: str) -> DataFrame:
     """Scores of the first delivery of every message id (with its sender), not yet written."""
-    first = first_deliveries(inbound(spark, root).select("message_id", "received_at", "sender", "subject", "body"))
-    model = saved_standard_model(spark, root)
+    first = first_deliveries(inbound(spark, root).select(*FIRST_DELIVERY_COLUMNS))
+    model = standard_model(spark, root)
     return score(model, with_message_text(first), keep=["message_id", "received_at", "sender"])
 
 
@@ -80,7 +80,7 @@ def score_inbound_batch(spark: SparkSession, root: str) -> DataFrame:
 def score_mail_archive(spark: SparkSession, root: str) -> DataFrame:
     """Per mailbox of the unlabelled archive: stored messages, those predicted spam, mean probability."""
     archive = read_table(spark, root, "mail_archive").dropDuplicates(["file"])
-    scored = score(saved_standard_model(spark, root), archive.withColumnRenamed("message", "text"), keep=["file"])
+    scored = score(standard_model(spark, root), archive.withColumnRenamed("message", "text"), keep=["file"])
     return scored.groupBy(mailbox_of("file").alias("mailbox")).agg(
         F.count(F.lit(1)).cast("bigint").alias("messages"),
         F.count_if(F.col("prediction") == 1).cast("bigint").alias("spam_messages"),
@@ -121,24 +121,27 @@ def feature_drift(spark: SparkSession, root: str, num_buckets: int = NUM_BUCKETS
     baseline (at most V rows), and no month x bucket grid is built.
     """
     V = float(num_buckets)
+    # At most V rows; kept so the constants and the join below share one pass over the corpus.
     baseline = (
         hashed_term_counts(tokenize(corpus_jobs.corpus(spark, root)), num_buckets=num_buckets)
         .groupBy("bucket")
         .agg(F.sum("tf").alias("b"))
+        .persist()
     )
-    stats = baseline.agg(F.coalesce(F.sum("b"), F.lit(0.0)).alias("Q"), F.count(F.lit(1)).alias("used")).first()
-    B = float(stats["Q"]) + V
-    unused = V - int(stats["used"])
-    q_used = (F.col("b") + 1) / F.lit(B)
-    logs = baseline.agg(
-        F.coalesce(F.sum(F.log(q_used)), F.lit(0.0)).alias("s1"),
-        F.coalesce(F.sum(q_used * F.log(q_used)), F.lit(0.0)).alias("s2"),
+    stats = baseline.agg(
+        F.coalesce(F.sum("b"), F.lit(0.0)).alias("Q"),
+        F.count(F.lit(1)).alias("used"),
+        F.coalesce(F.sum(F.log(F.col("b") + 1)), F.lit(0.0)).alias("sum_log"),
+        F.coalesce(F.sum((F.col("b") + 1) * F.log(F.col("b") + 1)), F.lit(0.0)).alias("sum_xlog"),
     ).first()
-    # s1 = sum_j ln q_j and s2 = sum_j q_j ln q_j over all V buckets.
-    s1 = float(logs["s1"]) + unused * math.log(1.0 / B)
-    s2 = float(logs["s2"]) + unused * (1.0 / B) * math.log(1.0 / B)
+    B = float(stats["Q"]) + V
+    used = int(stats["used"])
+    unused = V - used
+    # s1 = sum_j ln q_j and s2 = sum_j q_j ln q_j over all V buckets, with q_j = (b_j + 1) / B.
+    s1 = float(stats["sum_log"]) - used * math.log(B) + unused * math.log(1.0 / B)
+    s2 = (float(stats["sum_xlog"]) - math.log(B) * (float(stats["Q"]) + used)) / B + unused * (1.0 / B) * math.log(1.0 / B)
 
-    first = first_deliveries(inbound(spark, root).select("message_id", "received_at", "subject", "body"))
+    first = first_deliveries(inbound(spark, root).select(*FIRST_DELIVERY_COLUMNS))
     monthly = with_message_text(first).select(
         utc_month_start("received_at").alias("month"), clean_text(F.col("text")).alias("text")
     )
@@ -244,6 +247,6 @@ def sender_reputation(spark: SparkSession, root: str, window_days: int = 28, ste
 
 def prediction_preview(spark: SparkSession, root: str, rows: int = 20) -> DataFrame:
     """The first ``rows`` inbound messages by id with their text cut to 50 characters and prediction."""
-    first = first_deliveries(inbound(spark, root).select("message_id", "received_at", "subject", "body"))
-    scored = score(saved_standard_model(spark, root), with_message_text(first), keep=["message_id", "text"])
+    first = first_deliveries(inbound(spark, root).select(*FIRST_DELIVERY_COLUMNS))
+    scored = score(standard_model(spark, root), with_message_text(first), keep=["message_id", "text"])
     return preview(scored, rows=rows, order_by=["message_id"])

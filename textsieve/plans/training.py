@@ -103,6 +103,12 @@ def standard_run(spark: SparkSession, root: str) -> TrainingRun:
     return _RUNS[key]
 
 
+def standard_model(spark: SparkSession, root: str) -> PipelineModel:
+    """The standard model: the fitted one if this application trained it, else the saved copy."""
+    run = _RUNS.get((spark.sparkContext.applicationId, root))
+    return run.model if run is not None else saved_standard_model(spark, root)
+
+
 def saved_standard_model(spark: SparkSession, root: str) -> PipelineModel:
     """Load the saved standard model, training it first if it was never saved."""
     path = standard_model_path(spark, root)
