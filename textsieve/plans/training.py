@@ -117,16 +117,19 @@ def saved_standard_model(spark: SparkSession, root: str) -> PipelineModel:
     return load_model(path)
 
 
-def evaluate(run: TrainingRun) -> DataFrame:
+def evaluate(run: TrainingRun, scored: DataFrame | None = None) -> DataFrame:
     """One metrics row: corpus, train and test sizes, accuracy, weighted F1, AUC by margin."""
-    scored = run.scored_test().persist(StorageLevel.MEMORY_AND_DISK)
+    owned = scored is None
+    if owned:
+        scored = run.scored_test().persist(StorageLevel.MEMORY_AND_DISK)
     sizes = run.split.agg(
         F.count(F.lit(1)).cast("bigint").alias("corpus_rows"),
         F.count_if(F.col("split") == "train").cast("bigint").alias("train_rows"),
     )
     held = metrics.holdout_metrics(scored)
     row = sizes.first().asDict() | held.first().asDict()
-    scored.unpersist()
+    if owned:
+        scored.unpersist()
     spark = run.split.sparkSession
     return spark.createDataFrame(
         [(row["corpus_rows"], row["train_rows"], row["test_rows"], row["accuracy"], row["weighted_f1"], row["auc"])],
@@ -145,10 +148,13 @@ def train_and_evaluate(spark: SparkSession, root: str) -> DataFrame:
     """
     run = standard_run(spark, root)
     reports = f"{workspace(spark, root)}/reports"
+    scored = run.scored_test().persist(StorageLevel.MEMORY_AND_DISK)
     class_distribution(run.corpus).write.mode("overwrite").parquet(f"{reports}/class_distribution")
-    metrics.confusion_counts(run.scored_test()).write.mode("overwrite").parquet(f"{reports}/confusion_counts")
+    metrics.confusion_counts(scored).write.mode("overwrite").parquet(f"{reports}/confusion_counts")
     score_messages(spark, run.model, SAMPLE_MESSAGES).write.mode("overwrite").parquet(f"{reports}/sample_predictions")
-    return evaluate(run)
+    result = evaluate(run, scored)
+    scored.unpersist()
+    return result
 
 
 def score_messages(spark: SparkSession, model: PipelineModel, messages) -> DataFrame:
