@@ -100,64 +100,79 @@ def constant_label_corpus(spark: SparkSession, root: str) -> DataFrame:
 
 
 def binarize_label(spark: SparkSession, root: str) -> DataFrame:
+    """How the spam substring rule maps every raw label value of each source (null is one value)."""
     return ops.binarize_label_report(raw_rows(spark, root))
 
 
 def map_label_values(spark: SparkSession, root: str) -> DataFrame:
+    """Raw label values per source through the explicit value maps; unknown values map to null."""
     return ops.map_label_values_report(raw_rows(spark, root))
 
 
 def cleaning_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Rows before cleaning, corpus rows after cleaning and de-duplication, and the rows removed."""
     return ops.cleaning_counts(raw_rows(spark, root))
 
 
 def class_distribution(spark: SparkSession, root: str) -> DataFrame:
+    """Corpus rows per label, keyed by label."""
     return ops.class_distribution(corpus(spark, root))
 
 
 def class_distribution_by_source(spark: SparkSession, root: str) -> DataFrame:
+    """Kept rows and distinct cleaned texts per source and label, before cross-source de-duplication."""
     return ops.class_distribution_by_source(cleaned_rows(spark, root))
 
 
 def label_conflicts(spark: SparkSession, root: str) -> DataFrame:
+    """Cleaned texts labelled both spam and ham by different rows, with their sources."""
     return ops.label_conflicts(cleaned_rows(spark, root))
 
 
 def cross_source_overlap(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct cleaned texts shared by each pair of loaded sources, to see how much sources repeat."""
     result = loaded(spark, root)
     return ops.cross_source_overlap(ops.clean_rows(result.rows), result.loaded)
 
 
 def source_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Raw, kept and distinct rows each configured source contributes; zero for skipped sources."""
     result = loaded(spark, root)
     return ops.source_counts(result.status, result.rows)
 
 
 def validate_sources(spark: SparkSession, root: str) -> DataFrame:
+    """Data-quality counts per labelled source: nulls, short texts, repeats, unknown and conflicting labels."""
     return ops.validate_sources(raw_rows(spark, root))
 
 
 def tokenize_messages(spark: SparkSession, root: str) -> DataFrame:
+    """Tokens and stop-word-filtered tokens of every corpus text, order and repeats kept."""
     return tokenize(corpus(spark, root)).select("text", "tokens", "filtered_tokens")
 
 
 def top_terms_per_class(spark: SparkSession, root: str, k: int = 20) -> DataFrame:
+    """The k filtered tokens found in most spam texts and in most ham texts."""
     return features.top_terms_per_class(tokenize(corpus(spark, root)), k)
 
 
 def vocabulary_size(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate distinct filtered tokens per source and overall, to size the hash space."""
     return features.vocabulary_size(tokenize(cleaned_rows(spark, root)))
 
 
 def hashed_term_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Filtered-token counts per hash bucket of every corpus text, in long form."""
     return features.hashed_term_counts(tokenize(corpus(spark, root)))
 
 
 def bucket_collisions(spark: SparkSession, root: str) -> DataFrame:
+    """Hash buckets shared by several distinct corpus tokens, to judge whether 10,000 buckets suffice."""
     return features.bucket_collisions(tokenize(corpus(spark, root)))
 
 
 def train_test_split(spark: SparkSession, root: str) -> DataFrame:
+    """Every corpus row with its reproducible hash split, about 80% train and 20% test."""
     return hash_split(corpus(spark, root))
 
 

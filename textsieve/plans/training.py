@@ -171,10 +171,12 @@ def score_samples(spark: SparkSession, root: str, messages=SAMPLE_MESSAGES) -> D
 
 
 def naive_bayes_params(spark: SparkSession, root: str) -> DataFrame:
+    """Log priors and per-bucket log likelihoods of the standard model, both classes."""
     return naive_bayes_table(standard_run(spark, root).model)
 
 
 def idf_weights(spark: SparkSession, root: str) -> DataFrame:
+    """Document frequency and IDF of every bucket, learned on the training split."""
     return idf_table(standard_run(spark, root).model)
 
 
@@ -189,26 +191,32 @@ def tfidf_features(spark: SparkSession, root: str) -> DataFrame:
 
 
 def score_batch(spark: SparkSession, root: str) -> DataFrame:
+    """Margin, spam probability and predicted class of every test-split corpus row."""
     return standard_run(spark, root).scored_test()
 
 
 def confusion_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Hold-out rows per observed (label, prediction) pair, ordered by label then prediction."""
     return metrics.confusion_counts(score_batch(spark, root))
 
 
 def confusion_matrix(spark: SparkSession, root: str) -> DataFrame:
+    """Two-by-two hold-out confusion matrix, empty cells as zero."""
     return metrics.confusion_matrix(score_batch(spark, root))
 
 
 def holdout_metrics(spark: SparkSession, root: str) -> DataFrame:
+    """Accuracy, weighted F1 and exact ROC AUC (by margin) of the standard model on the hold-out."""
     return metrics.holdout_metrics(score_batch(spark, root))
 
 
 def precision_recall(spark: SparkSession, root: str) -> DataFrame:
+    """Per-class precision, recall, F1 and support on the hold-out."""
     return metrics.precision_recall(score_batch(spark, root))
 
 
 def roc_curve(spark: SparkSession, root: str) -> DataFrame:
+    """One hold-out ROC point per distinct margin threshold, for choosing an operating point."""
     return metrics.roc_curve(score_batch(spark, root))
 
 
