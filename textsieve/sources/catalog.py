@@ -25,7 +25,12 @@ def _ddl_columns(df: DataFrame) -> str:
 
 
 def register_table(spark: SparkSession, database: str, table: str, location: str, columns_ddl: str) -> None:
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
+    """Declare ``database.table`` as an external Parquet table over ``location``, replacing an earlier one.
+
+    A database created here lives in the folder above the table's location, next to its tables.
+    """
+    parent = location.rstrip("/").rsplit("/", 1)[0]
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{parent}'")
     spark.sql(f"DROP TABLE IF EXISTS `{database}`.`{table}`")
     spark.sql(
         f"CREATE TABLE `{database}`.`{table}` ({columns_ddl}) USING parquet LOCATION '{location}'"
