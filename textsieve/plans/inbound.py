@@ -64,10 +64,21 @@ def message_length_profile(spark: SparkSession, root: str, accuracy: int = 10_00
 
 
 def inbound_scores(spark: SparkSession, root: str) -> DataFrame:
-    """Scores of the first delivery of every message id (with its sender), not yet written."""
-    first = first_deliveries(inbound(spark, root).select(*FIRST_DELIVERY_COLUMNS))
+    """Scores of the first delivery of every message id, with its arrival time and sender (not written).
+
+    Scoring is per row and needs no shuffle, so every delivery is scored where it is
+    read, and only the small result (arrival, sender, subject, scores) is shuffled to
+    keep the earliest delivery per id. Message bodies never cross the network. Ties
+    on arrival time are broken by sender, subject and margin.
+    """
     model = standard_model(spark, root)
-    return score(model, with_message_text(first), keep=["message_id", "received_at", "sender"])
+    rows = with_message_text(inbound(spark, root).select(*FIRST_DELIVERY_COLUMNS))
+    scored = score(model, rows, keep=["message_id", "received_at", "sender", "subject"])
+    earliest = F.min(F.struct("received_at", "sender", "subject", "margin", "spam_probability", "prediction"))
+    return scored.groupBy("message_id").agg(earliest.alias("_f")).select(
+        "message_id",
+        *[F.col(f"_f.{c}").alias(c) for c in ("received_at", "sender", "margin", "spam_probability", "prediction")],
+    )
 
 
 def score_inbound_batch(spark: SparkSession, root: str) -> DataFrame:

@@ -276,12 +276,6 @@ WHERE rn = 1
 
 _INBOUND_SCORED = f"SELECT message_id AS id, {CLEAN_TEXT_SQL.format(col='text')} AS text FROM ({_FIRST_DELIVERY}) AS f"
 
-SCORE_INBOUND_BATCH_SQL = f"""
-WITH {model_ctes(scored_sql=_INBOUND_SCORED)}
-SELECT f.message_id, f.received_at AT TIME ZONE 'UTC' AS received_at, q.margin,
-       1.0 / (1.0 + exp(-q.margin)) AS spam_probability, CAST(q.margin > 0 AS INTEGER) AS prediction
-FROM ({_FIRST_DELIVERY}) AS f JOIN scored q ON q.id = f.message_id
-"""
 
 _ARCHIVE_SCORED = f"SELECT file AS id, {CLEAN_TEXT_SQL.format(col='message')} AS text FROM (SELECT DISTINCT file, message FROM mail_archive) AS a"
 
@@ -306,15 +300,27 @@ SELECT m.message_id, m.received_at AT TIME ZONE 'UTC' AS received_at, q.margin,
 FROM inbound_messages m JOIN scored q ON q.id = {CLEAN_TEXT_SQL.format(col="concat_ws(' ', m.subject, m.body)")}
 """
 
+# Every delivery scored, then the earliest kept per id (ties by sender, subject, margin).
+_EARLIEST_SCORES = f"""
+SELECT message_id, received_at, sender, margin, spam_probability, prediction
+FROM (
+  SELECT m.message_id, m.received_at, m.sender, q.margin, 1.0 / (1.0 + exp(-q.margin)) AS spam_probability,
+         CAST(q.margin > 0 AS INTEGER) AS prediction,
+         row_number() OVER (PARTITION BY m.message_id
+                            ORDER BY m.received_at, m.sender NULLS FIRST, m.subject NULLS FIRST, q.margin) AS rn
+  FROM inbound_messages m JOIN scored q ON q.id = {CLEAN_TEXT_SQL.format(col="concat_ws(' ', m.subject, m.body)")}
+) AS e WHERE rn = 1
+"""
+
 _INBOUND_SCORES = f"""
-WITH {model_ctes(scored_sql=_INBOUND_SCORED)},
-inbound_scores AS (
-  SELECT f.message_id, f.received_at, f.sender, q.margin, 1.0 / (1.0 + exp(-q.margin)) AS spam_probability,
-         CAST(q.margin > 0 AS INTEGER) AS prediction
-  FROM ({_FIRST_DELIVERY}) AS f JOIN scored q ON q.id = f.message_id
-),
+WITH {model_ctes(scored_sql=_ROWS_SCORED)},
+inbound_scores AS ({_EARLIEST_SCORES}),
 feedback AS ({APPLY_USER_REPORTS_SQL})"""
 
+SCORE_INBOUND_BATCH_SQL = _INBOUND_SCORES + """
+SELECT message_id, received_at AT TIME ZONE 'UTC' AS received_at, margin, spam_probability, prediction FROM inbound_scores
+"""
+
 SPAM_RATE_BY_SENDER_DOMAIN_SQL = _INBOUND_SCORES + f""",
 domains AS (
   SELECT s.message_id, s.prediction, lower({STRIP_SQL.format(col="regexp_extract(s.sender, '@([^@]*)$', 1)")}) AS domain
