@@ -67,6 +67,7 @@ QUERIES = {
     "sample_source": corpus.sample_mail_archive,
     "stream_spam_rate_windows": streaming.stream_spam_rate_windows,
     "weekly_retrain_backtest": retraining.weekly_retrain_backtest,
+    "reporter_agreement": feedback.reporter_agreement,
 }
 
 FOLDERS = [data_dir("sf0.01"), data_dir("odd")]

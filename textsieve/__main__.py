@@ -48,6 +48,7 @@ JOBS = {
     "emerging_spam_terms": inbound.emerging_spam_terms,
     "message_length_profile": inbound.message_length_profile,
     "apply_user_reports": feedback.apply_user_reports,
+    "reporter_agreement": feedback.reporter_agreement,
     "ingest_contributions": contributions.ingest_contributions,
     "flag_suspect_contributions": contributions.flag_suspect_contributions,
     "contributor_agreement": contributions.contributor_agreement,

@@ -78,3 +78,24 @@ SELECT CAST(reported_at AT TIME ZONE 'UTC' AS DATE) AS day, {_VERDICT} AS verdic
        count(*) AS reports, count(DISTINCT message_id) AS messages
 FROM r GROUP BY 1, 2
 """
+
+REPORTER_AGREEMENT_SQL = f"""
+WITH r AS (SELECT DISTINCT ON (report_id) report_id, message_id, reported_at, verdict, reporter FROM user_reports),
+u AS (
+  SELECT report_id, message_id, reporter,
+         CASE {_VERDICT} WHEN 'spam' THEN 1 WHEN 'phishing' THEN 1 WHEN 'not_spam' THEN 0 WHEN 'ham' THEN 0 END AS label
+  FROM r WHERE message_id IN (SELECT message_id FROM inbound_messages)
+),
+known AS (SELECT * FROM u WHERE label IS NOT NULL),
+majority AS (
+  SELECT message_id,
+         CASE WHEN count(*) FILTER (WHERE label = 1) > count(*) FILTER (WHERE label = 0) THEN 1
+              WHEN count(*) FILTER (WHERE label = 0) > count(*) FILTER (WHERE label = 1) THEN 0 END AS majority
+  FROM known GROUP BY message_id
+)
+SELECT k.reporter, count(*) AS reports, count(m.majority) AS decided,
+       count(*) FILTER (WHERE k.label = m.majority) AS agreeing,
+       count(*) FILTER (WHERE k.label = m.majority) / nullif(count(m.majority), 0) AS agreement
+FROM known k JOIN majority m ON m.message_id = k.message_id
+WHERE k.reporter IS NOT NULL GROUP BY k.reporter
+"""

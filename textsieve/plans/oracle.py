@@ -62,4 +62,5 @@ ORACLE_SQL: dict[str, str] = {
     "sample_source": c.SAMPLE_SOURCE_SQL,
     "stream_spam_rate_windows": m.STREAM_SPAM_RATE_WINDOWS_SQL,
     "weekly_retrain_backtest": m.WEEKLY_RETRAIN_BACKTEST_SQL,
+    "reporter_agreement": i.REPORTER_AGREEMENT_SQL,
 }
