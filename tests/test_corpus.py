@@ -106,3 +106,18 @@ def test_sampling_caps_and_samples_reproducibly(spark):
     assert sampled == sample_source(df, 100, 50).collect()
     big = sample_source(df, 2000, 500).count()
     assert abs(big - 250) <= 5 * (1000 * 0.25 * 0.75) ** 0.5 + 1
+
+
+def test_capped_sample_is_a_sub_bag_with_repeated_rows(spark):
+    from collections import Counter
+
+    # Made-up archive rows with many exact repeats.
+    data = [(f"box{i % 3}/inbox/{i % 7}.", f"message {i % 5}") for i in range(200)]
+    df = spark.createDataFrame(data, "file string, message string")
+    source = Counter(data)
+    for limit in (1, 13, 50, 199, 500):
+        got = Counter(tuple(r) for r in sample_source(df, limit, None).collect())
+        assert sum(got.values()) == min(limit, len(data))
+        assert all(got[row] <= source[row] for row in got)
+        sampled = Counter(tuple(r) for r in sample_source(df, limit, max(1, limit // 2)).collect())
+        assert all(sampled[row] <= got[row] for row in sampled)
