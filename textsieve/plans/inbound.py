@@ -47,9 +47,14 @@ def normalize_text_legacy(spark: SparkSession, root: str) -> DataFrame:
 
 
 def message_length_profile(spark: SparkSession, root: str, accuracy: int = 10_000) -> DataFrame:
-    """Approximate p50/p90/p99 and exact maximum of cleaned body length per channel."""
-    first = first_deliveries(inbound(spark, root).select("message_id", "received_at", "channel", "body"))
-    lengths = first.select("channel", F.length(clean_text(F.col("body"))).alias("length"))
+    """Approximate p50/p90/p99 and exact maximum of cleaned body length per channel, first deliveries only."""
+    # Lengths are computed where rows are read; only (arrival, channel, length) is shuffled
+    # to keep each message's first delivery.
+    rows = inbound(spark, root).select(
+        "message_id", "received_at", "channel", F.length(clean_text(F.col("body"))).alias("length")
+    )
+    first = rows.groupBy("message_id").agg(F.min(F.struct("received_at", "channel", "length")).alias("_f"))
+    lengths = first.select(F.col("_f.channel").alias("channel"), F.col("_f.length").alias("length"))
     q = F.percentile_approx("length", [0.5, 0.9, 0.99], accuracy)
     return lengths.groupBy("channel").agg(
         F.count(F.lit(1)).cast("bigint").alias("messages"), q.alias("_q"), F.max("length").cast("int").alias("max_length")
