@@ -10,7 +10,8 @@ Texts are split by the vocabulary's pattern and each part is encoded by itself.
 from __future__ import annotations
 
 import base64
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -65,27 +66,33 @@ def sentencepiece_model(tokens: list[bytes]) -> bytes:
     return b"".join(pieces) + unknown + trainer + normalizer
 
 
+def read_ranks(content: bytes) -> dict[int, bytes]:
+    """Tokens by rank, the lowest first, from a rank file: a base-64 token and its rank on each line."""
+    lines = [line.split() for line in content.splitlines() if line]
+    return dict(sorted((int(rank), base64.b64decode(token)) for token, rank in lines))
+
+
 class ByteBpe:
     """Encodes texts and decodes ids by the vocabulary of a rank file's content."""
 
     def __init__(self, ranks: bytes):
-        lines = [line.split() for line in ranks.splitlines() if line]
-        by_rank = sorted((int(rank), base64.b64decode(token)) for token, rank in lines)
-        self._ranks, self.tokens = [rank for rank, _ in by_rank], dict(by_rank)
-        self._processor = sentencepiece.SentencePieceProcessor(
-            model_proto=sentencepiece_model([token for _, token in by_rank])
-        )
+        self.tokens = read_ranks(ranks)
+        self._ranks = list(self.tokens)
+        model = sentencepiece_model(list(self.tokens.values()))
+        self._processor = sentencepiece.SentencePieceProcessor(model_proto=model)
         self._split = regex.compile(PATTERN).findall
         self._characters = byte_characters()
         self._words = WordTokens(self._encode_parts)
 
-    def _encode_parts(self, text: str) -> list[int]:
-        parts = [p.encode("utf-8", "replace").decode("latin-1").translate(self._characters) for p in self._split(text)]
-        return [self._ranks[i] for ids in self._processor.encode(parts, num_threads=1) for i in ids]
+    def _encode_parts(self, texts: list[str]) -> Iterator[list[int]]:
+        parts = [self._split(text) for text in texts]
+        mapped = [p.encode("utf-8", "replace").decode("latin-1").translate(self._characters) for of in parts for p in of]
+        found = iter(self._processor.encode(mapped, num_threads=1) if mapped else [])
+        return ([self._ranks[i] for ids in islice(found, len(of)) for i in ids] for of in parts)
 
-    def encode(self, text: str | None) -> np.ndarray:
-        """Token ids of a whole text; none for an empty or null text."""
-        return np.frombuffer(self._words.text_ids(text), "<i4")
+    def encode(self, texts: Iterable[str | None]) -> Iterator[np.ndarray]:
+        """Token ids of each whole text; none for an empty or null text."""
+        return (np.frombuffer(ids, np.int32) for ids in self._words.text_ids(texts))
 
     def decode(self, ids: np.ndarray) -> bytes:
         """Bytes of the text that the ids stand for."""
@@ -105,7 +112,7 @@ def encode_texts(texts: DataFrame, ranks: bytes, text: str = "text") -> DataFram
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe = ByteBpe(shared.value)
         for batch in batches:
-            ids = [bpe.encode(t) for t in batch.column("_text").to_pylist()]
+            ids = list(bpe.encode(batch.column("_text").to_pylist()))
             columns = [pa.array(ids, pa.list_(pa.int32())), pa.array(map(bpe.decode, ids), pa.binary())]
             yield pa.RecordBatch.from_arrays([*[batch.column(c) for c in carried], *columns], names=[*carried, "ids", "decoded"])
 

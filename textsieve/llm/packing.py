@@ -20,10 +20,11 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
+from textsieve.llm.byte_bpe import PATTERN, read_ranks
 from textsieve.llm.word_tokens import WordTokens
 from textsieve.session import ensure_checkpoint_dir
 
@@ -145,24 +146,24 @@ def pack(pieces: DataFrame, capacity: int, length: str = "length") -> DataFrame:
     return both.select(*[F.col("row")[c].alias(c) for c in carried], "sequence_id", "offset")
 
 
-def token_pieces(docs: DataFrame, tokenizer: str, capacity: int, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+def token_pieces(docs: DataFrame, ranks: bytes, capacity: int, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """``(doc_id, piece, start, length, ids_crc32)``: each document's tokens and a separator, cut if too long.
 
-    ``tokenizer`` is the content of a tokenizer file. Of a document longer than
+    ``ranks`` is the content of a byte-level BPE rank file. Of a document longer than
     ``capacity`` all pieces but the first are full. A null text gives the
     separator alone.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(tokenizer)
+    shared = docs.sparkSession.sparkContext.broadcast(ranks)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Tokenizer.from_str(shared.value)
-        encoder.encode_special_tokens = True
-        words = WordTokens(lambda text: encoder.encode(text, add_special_tokens=False).ids)
+        ranks = {token: rank for rank, token in read_ranks(shared.value).items()}
+        encoding = tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+        words = WordTokens(lambda texts: map(encoding.encode_ordinary, texts))
         end = np.array([SEPARATOR], "<u4").tobytes()
         for batch in batches:
             rows = []
-            for at, text in enumerate(batch.column("text").to_pylist()):
-                ids = words.text_ids(text) + end
+            for at, ids in enumerate(words.text_ids(batch.column("text").to_pylist())):
+                ids += end
                 n = len(ids) // 4
                 stops = range((n - 1) % capacity + 1, n + 1, capacity)
                 for piece, stop in enumerate(stops):
@@ -178,6 +179,6 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int, doc_id: str = "
     return texts.mapInArrow(cut, "doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint")
 
 
-def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = 2048) -> DataFrame:
+def pack_documents(docs: DataFrame, ranks: bytes, capacity: int = 2048) -> DataFrame:
     """All documents as token pieces with their place in sequences of at most ``capacity`` tokens."""
-    return pack(token_pieces(docs, tokenizer, capacity), capacity)
+    return pack(token_pieces(docs, ranks, capacity), capacity)

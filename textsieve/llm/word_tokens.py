@@ -8,36 +8,43 @@ be cut there, and each distinct word tokenised once.
 from __future__ import annotations
 
 import re
-from collections.abc import Callable
+from array import array
+from collections.abc import Callable, Iterable, Iterator
 
-import numpy as np
-
-CACHED_WORDS = 400_000
+CACHED_WORDS = 500_000
+SLICE_CHARS = 4_000_000
 _SPACE_RUN = re.compile(r"\s\s")
-_CUT = re.compile(r"(?<=\S) (?=\S)")
+_CUT = re.compile(r"(?<=\S) (?=\S)")  # takes the space away, as str.split does
 
 
-class WordTokens(dict):
-    """Maps a word to the ids of that word with a space before it, as little-endian 32-bit integers."""
+class WordTokens:
+    """Tokenises texts by words; ids come as 32-bit integers in machine order."""
 
-    def __init__(self, encode: Callable[[str], list[int]]):
-        super().__init__()
+    def __init__(self, encode: Callable[[list[str]], Iterable[list[int]]]):
         self._encode = encode
-
-    def _ids(self, text: str) -> bytes:
-        return np.array(self._encode(text), "<u4").tobytes()
-
-    def __missing__(self, word: str) -> bytes:
-        if len(self) >= CACHED_WORDS:
-            self.clear()
-        ids = self._ids(" " + word)
-        if len(word) < 100:  # longer ones rarely recur
-            self[word] = ids
-        return ids
-
-    def text_ids(self, text: str | None) -> bytes:
-        """Ids of a whole text; none for an empty or null text."""
-        if not text:
-            return b""
-        first, *others = _CUT.split(text) if _SPACE_RUN.search(text) else text.split(" ")
-        return self._ids(first) + b"".join(map(self.__getitem__, others))
+        self._ids: dict[str, bytes] = {}  # of a word with a space before it
+
+    def _encoded(self, texts: list[str]) -> Iterator[bytes]:
+        return (array("I", ids).tobytes() for ids in self._encode(texts))
+
+    def _slice_ids(self, texts: list[str]) -> Iterator[bytes]:
+        cut = [_CUT.split(text) if _SPACE_RUN.search(text) else text.split(" ") for text in texts]
+        firsts = self._encoded([words[0] for words in cut])
+        if len(self._ids) >= CACHED_WORDS:
+            self._ids.clear()
+        missing = list(set().union(*(words[1:] for words in cut)) - self._ids.keys())
+        self._ids.update(zip(missing, self._encoded([" " + word for word in missing])))
+        for first, words in zip(firsts, cut):
+            yield first + b"".join(map(self._ids.__getitem__, words[1:]))
+
+    def text_ids(self, texts: Iterable[str | None]) -> Iterator[bytes]:
+        """Ids of each whole text, none for an empty or null one; texts are taken a few megabytes at a time."""
+        waiting: list[str] = []
+        size = 0
+        for text in texts:
+            waiting.append(text or "")
+            size += len(waiting[-1])
+            if size > SLICE_CHARS:
+                yield from self._slice_ids(waiting)
+                waiting, size = [], 0
+        yield from self._slice_ids(waiting)
