@@ -34,10 +34,10 @@ SHINGLE_WORDS = 5
 # At a similarity of 0.8 a pair shares no bucket with a chance of (1 - 0.8^5)^36, below one in a million.
 BANDS, BAND_ROWS = 36, 5
 BINS = BANDS * BAND_ROWS
-CACHED_WORDS = 500_000
+CACHED_WORDS = 200_000
 MAX_BROADCAST_IDS = 1_000_000
-# Nodes of a bucket that a hub could not decide are compared in blocks of about so many shingles.
-BLOCK_SHINGLES = 1_000_000
+# Nodes of a bucket that a hub could not decide are compared part by part, each of about so many nodes and shingles.
+PART_NODES, PART_SHINGLES = 700, 400_000
 
 _random = np.random.default_rng(20240607)
 _ODD = _random.integers(0, 2**63, size=(2, max(BINS, SHINGLE_WORDS)), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -98,25 +98,27 @@ def _set_id(shingles: np.ndarray) -> bytes:
     return xxhash.xxh3_128_digest(shingles.tobytes())
 
 
+def _shingle_sets(batch: pa.RecordBatch, hashes: dict[bytes, int]) -> Iterator[np.ndarray]:
+    """The texts' sets one by one, so that only one text is unpacked at a time."""
+    return (shingle_set(text.as_py(), hashes) for text in batch.column("text"))
+
+
 def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     hashes = _WordHashes()
     for batch in batches:
-        sets = [shingle_set(text, hashes) for text in batch.column("text").to_pylist()]
-        columns = [
-            batch.column("doc_id"),
-            pa.array([len(s) for s in sets], pa.int64()),
-            pa.array([_set_id(s) for s in sets], pa.binary()),
-            pa.array([_bands(s) for s in sets], pa.list_(pa.int64())),
-        ]
-        yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "n_shingles", "set_id", "bands"])
+        rows = [(len(s), _set_id(s), _bands(s)) for s in _shingle_sets(batch, hashes)]
+        kinds = (pa.int64(), pa.binary(), pa.list_(pa.int64()))
+        columns = [pa.array([row[i] for row in rows], kind) for i, kind in enumerate(kinds)]
+        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *columns], names=["doc_id", "n_shingles", "set_id", "bands"])
 
 
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     hashes = _WordHashes()
     for batch in batches:
-        sets = [shingle_set(text, hashes) for text in batch.column("text").to_pylist()]
-        columns = [pa.array([_set_id(s) for s in sets], pa.binary()), pa.array([s.view(np.int64) for s in sets], pa.list_(pa.int64()))]
-        yield pa.RecordBatch.from_arrays(columns, names=["set_id", "shingles"])
+        for start in range(0, len(batch), 500):
+            sets = list(_shingle_sets(batch.slice(start, 500), hashes))
+            columns = [pa.array([_set_id(s) for s in sets], pa.binary()), pa.array([s.view(np.int64) for s in sets], pa.list_(pa.int64()))]
+            yield pa.RecordBatch.from_arrays(columns, names=["set_id", "shingles"])
 
 
 def _similar(percent: int) -> Column:
@@ -136,7 +138,7 @@ def _links_within(block: pd.DataFrame, percent: int) -> pd.DataFrame:
     order = np.argsort(column, kind="stable")
     rows, column = rows[order], np.unique(column[order], return_inverse=True)[1]
     shared = np.zeros((len(block), len(block)), np.float32)
-    width = max(1, 8_000_000 // len(block))
+    width = max(1, 4_000_000 // len(block))
     for start in range(0, int(column[-1]) + 1 if len(column) else 0, width):
         low, high = np.searchsorted(column, (start, start + width))
         part = np.zeros((len(block), width), np.float32)
@@ -207,7 +209,7 @@ def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "
             F.max("component").alias("high"),
             F.bit_xor(F.xxhash64("node")).alias("nodes"),
             F.count("*").alias("n"),
-            F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).cast("int").alias("parts"),
+            F.ceil(F.greatest(F.sum("n_shingles") / PART_SHINGLES, F.count("*") / PART_NODES)).cast("int").alias("parts"),
         )
         .where("low <> high")
         .groupBy("nodes", "n")
