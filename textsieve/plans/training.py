@@ -8,6 +8,7 @@ application the fitted model is kept and reused by the jobs that score with it.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -33,17 +34,17 @@ from textsieve.plans import corpus as corpus_jobs
 from textsieve.session import path_exists, workspace
 from textsieve.sources.loading import read_table
 
-# Made-up messages for a quick check of a freshly trained model: a prize offer,
-# a meeting note, an account-verification lure and a parcel notice.
+# Messages made up to try a fresh model on difficult input: none at all, nothing but
+# stop words, markup, letters that cleaning removes, and one word many times.
 SAMPLE_MESSAGES = (
-    "CONGRATULATIONS!!! You have won a FREE cruise -- reply now to claim your prize!",
-    "Hi Sam, lunch with the project team moved to Thursday at noon. See you there.",
-    "Security alert: confirm your account password within 24h at the link below.",
-    "Your parcel #55-120 was dispatched today and should arrive on Monday.",
+    None,
+    "it was all of this and the other",
+    "<div><a href='https://prizes.example/claim'>claim &amp; win</a></div>",
+    "Увидимся завтра в 10:30",
+    "free free free free free free free free",
 )
 
 
-
 @dataclass
 class TrainingRun:
     corpus: DataFrame  # text, label
@@ -79,40 +80,35 @@ def train_on(corpus_df: DataFrame, path: str) -> TrainingRun:
     trained and tested on even if the source tables are republished later.
     """
     spark = corpus_df.sparkSession
-    data_path = f"{path}_data/split"
-    hash_split(corpus_df.select("text", "label")).write.mode("overwrite").parquet(data_path)
+    data_path = f"{path}_data/split-{uuid.uuid4()}"
+    hash_split(corpus_df.select("text", "label")).write.parquet(data_path)
     split = spark.read.parquet(data_path)
     train = split.where(F.col("split") == "train").drop("split")
     model = fit_model(train)
     save_model(model, path)
+    # Written last: a model without this mark was not saved completely.
+    spark.range(1).write.mode("overwrite").parquet(_saved_mark(path))
     return TrainingRun(corpus=split.drop("split"), split=split, model=model, model_path=path)
 
 
-_RUNS: dict[tuple[str, str], TrainingRun] = {}
+def _saved_mark(path: str) -> str:
+    return f"{path}_data/saved"
 
 
 def standard_run(spark: SparkSession, root: str) -> TrainingRun:
-    """Publish the corpus, fit the standard model on its training split and save it.
-
-    Reused within the application once fitted.
-    """
-    key = (spark.sparkContext.applicationId, root)
-    if key not in _RUNS:
-        table = corpus_jobs.build_clean_corpus(spark, root)
-        _RUNS[key] = train_on(table, standard_model_path(spark, root))
-    return _RUNS[key]
+    """Publish the corpus as the sources are now, fit the standard model on its training split and save it."""
+    return train_on(corpus_jobs.build_clean_corpus(spark, root), standard_model_path(spark, root))
 
 
 def standard_model(spark: SparkSession, root: str) -> PipelineModel:
-    """The standard model: the fitted one if this application trained it, else the saved copy."""
-    run = _RUNS.get((spark.sparkContext.applicationId, root))
-    return run.model if run is not None else saved_standard_model(spark, root)
+    """The saved standard model."""
+    return saved_standard_model(spark, root)
 
 
 def saved_standard_model(spark: SparkSession, root: str) -> PipelineModel:
     """Load the saved standard model, training it first if it was never saved."""
     path = standard_model_path(spark, root)
-    if not path_exists(spark, f"{path}/metadata"):
+    if not path_exists(spark, f"{_saved_mark(path)}/_SUCCESS"):
         standard_run(spark, root)
     return load_model(path)
 

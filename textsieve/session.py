@@ -71,7 +71,9 @@ def workspace(spark: SparkSession, root: str) -> str:
     """Working folder for the outputs of jobs that read the tables under ``root``."""
     base = spark.conf.get(WORKSPACE_CONF, None)
     if not base:
-        base = ensure_checkpoint_dir(spark).rstrip("/") + "/textsieve"
+        # Spark checkpoints go to a new folder below this one in each application; the jobs' own outputs must outlive it.
+        shared = spark.sparkContext.getConf().get("spark.checkpoint.dir", None) or ensure_checkpoint_dir(spark)
+        base = shared.rstrip("/") + "/textsieve"
     tag = hashlib.sha1(root.rstrip("/").encode("utf-8")).hexdigest()[:12]
     return f"{base}/{tag}"
 

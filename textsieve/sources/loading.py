@@ -12,7 +12,8 @@ from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.errors import AnalysisException
+from py4j.protocol import Py4JError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -155,8 +156,8 @@ def _prepare(spark: SparkSession, spec: SourceSpec, reader: Reader, apply_sampli
     try:
         raw = reader(spark, spec)
         raw.schema  # resolve now so unreadable sources fail here
-    except AnalysisException as err:
-        return None, ("failed", str(err).splitlines()[0][:500])
+    except (PySparkException, Py4JError) as err:
+        return None, ("failed", str(err))
     mapped = map_source_columns(raw, spec.map)
     if spec.constant_label is not None and "label" not in mapped.columns:
         mapped = mapped.withColumn("label", F.lit(spec.constant_label))
