@@ -46,7 +46,7 @@ def url_tokens(host: Column, path: Column) -> Column:
 
 
 def learn_block_rules(
-    labelled: DataFrame, min_support: float = 0.002, min_confidence: float = 0.5, min_urls: int = 25
+    labelled: DataFrame, min_support: float = 0.002, min_confidence: float = 0.6, min_urls: int = 25
 ) -> list[tuple[frozenset[str], float]]:
     """``(tokens, confidence)`` of rules whose URLs are mostly unwanted, from ``labelled(url, unwanted)``.
 
