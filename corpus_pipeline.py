@@ -15,6 +15,7 @@ import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from textsieve.llm.near_duplicates import near_duplicate_groups
 from textsieve.llm.packing import pack_documents
@@ -35,9 +36,16 @@ def pass_quality_classifier(spark: SparkSession, docs: DataFrame, folder: str) -
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each group that is at least 0.8 similar in five-word shingles."""
-    kept = near_duplicate_groups(docs, percent=80).where("kept").select("doc_id").distinct()
-    return docs.join(kept, docs["doc_id"].eqNullSafe(kept["doc_id"]), "left_semi")
+    """One document of each group that is at least 0.8 similar in five-word shingles.
+
+    Rows that repeat a kept document whole are dropped as well; only documents
+    listed more than once are compared as rows, so other texts aren't shuffled.
+    """
+    kept = near_duplicate_groups(docs, percent=80).where("kept").groupBy(F.col("doc_id").alias("kept_id")).count().checkpoint()
+    same = docs["doc_id"].eqNullSafe(kept["kept_id"])
+    once = docs.join(kept.where("count = 1"), same, "left_semi")
+    repeated = docs.join(kept.where("count > 1"), same, "left_semi").distinct()
+    return once.union(repeated)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
