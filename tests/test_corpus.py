@@ -63,9 +63,10 @@ def test_reports_on_made_up_rows(spark):
     assert overlap == {("s1", "s2"): (1, 1, 2), ("s1", "s3"): (0, 1, 0), ("s2", "s3"): (0, 2, 0)}
     counts = ops.cleaning_counts(df).first()
     assert tuple(counts) == (6, 2, 4)
-    quality = {r["source"]: tuple(r)[1:] for r in ops.validate_sources(df, [SourceSpec("s1", (), known_labels=("ham", "spam")), SourceSpec("s2", (), known_labels=("ham", "spam"))]).collect()}
+    sources = spark.createDataFrame([("s1",), ("s2",), ("empty",)], "source string")
+    quality = {r["source"]: tuple(r)[1:] for r in ops.validate_sources(df, sources, [SourceSpec("s1", (), known_labels=("ham", "spam")), SourceSpec("s2", (), known_labels=("ham", "spam"))]).collect()}
     # rows, null_text, short_text, duplicate_rows, unknown_label, conflicting_texts
-    assert quality == {"s1": (2, 0, 0, 1, 0, 1), "s2": (4, 1, 1, 0, 1, 0)}
+    assert quality == {"s1": (2, 0, 0, 1, 0, 1), "s2": (4, 1, 1, 0, 1, 0), "empty": (0, 0, 0, 0, 0, 0)}
 
 
 def test_load_sources_reports_skips_and_failures(spark, tmp_path):

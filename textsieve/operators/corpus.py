@@ -170,9 +170,9 @@ def source_counts(status: DataFrame, raw_rows: DataFrame, min_length: int = MIN_
 
 
 def validate_sources(
-    raw_rows: DataFrame, sources: Sequence[SourceSpec] = DEFAULT_SOURCES, min_length: int = MIN_LENGTH
+    raw_rows: DataFrame, loaded: DataFrame, sources: Sequence[SourceSpec] = DEFAULT_SOURCES, min_length: int = MIN_LENGTH
 ) -> DataFrame:
-    """Data-quality counts per loaded source.
+    """Data-quality counts per source of ``loaded``; an empty one has zeros.
 
     rows, null texts, short texts (cleaned, not null, at most ``min_length``),
     repeated kept texts, labels outside the source's two known values, and kept
@@ -208,7 +208,8 @@ def validate_sources(
         .groupBy("source")
         .agg(F.count(F.lit(1)).alias("distinct_kept"), F.count_if(F.col("hi") != F.col("lo")).alias("conflicting_texts"))
     )
-    joined = per_source.join(per_text, "source", "left")
+    joined = loaded.select("source").join(per_source, "source", "left").join(per_text, "source", "left")
+    joined = joined.fillna(0)
     return joined.select(
         "source",
         F.col("rows").cast("bigint"),

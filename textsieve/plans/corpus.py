@@ -143,7 +143,8 @@ def source_counts(spark: SparkSession, root: str) -> DataFrame:
 
 def validate_sources(spark: SparkSession, root: str) -> DataFrame:
     """Data-quality counts per labelled source: nulls, short texts, repeats, unknown and conflicting labels."""
-    return ops.validate_sources(raw_rows(spark, root))
+    result = loaded(spark, root)
+    return ops.validate_sources(result.rows, result.status.where("status = 'loaded'"))
 
 
 def tokenize_messages(spark: SparkSession, root: str) -> DataFrame:
@@ -158,7 +159,10 @@ def top_terms_per_class(spark: SparkSession, root: str, k: int = 20) -> DataFram
 
 def vocabulary_size(spark: SparkSession, root: str) -> DataFrame:
     """Approximate distinct filtered tokens per source and overall, to size the hash space."""
-    return features.vocabulary_size(tokenize(cleaned_rows(spark, root)))
+    result = loaded(spark, root)
+    found = features.vocabulary_size(tokenize(ops.clean_rows(result.rows)))
+    names = result.status.where("status = 'loaded'").select("source").union(spark.createDataFrame([("all",)], "source string"))
+    return names.join(found, "source", "left").fillna(0, ["distinct_tokens", "tokens"])
 
 
 def hashed_term_counts(spark: SparkSession, root: str) -> DataFrame:

@@ -68,16 +68,19 @@ def message_length_profile(spark: SparkSession, root: str, accuracy: int = 10_00
     )
 
 
-def inbound_scores(spark: SparkSession, root: str) -> DataFrame:
+def inbound_scores(spark: SparkSession, root: str, only: DataFrame | None = None) -> DataFrame:
     """Scores of the first delivery of every message id, with its arrival time and sender (not written).
 
     Scoring is per row and needs no shuffle, so every delivery is scored where it is
     read, and only the small result (arrival, sender, subject, scores) is shuffled to
     keep the earliest delivery per id. Message bodies never cross the network. Ties
-    on arrival time are broken by sender, subject and margin.
+    on arrival time are broken by sender, subject and margin. With ``only``, just the
+    messages whose ``message_id`` it holds are scored.
     """
     model = standard_model(spark, root)
     rows = with_message_text(inbound(spark, root).select(*FIRST_DELIVERY_COLUMNS))
+    if only is not None:
+        rows = rows.join(only.select("message_id").distinct(), "message_id", "left_semi")
     scored = score(model, rows, keep=["message_id", "received_at", "sender", "subject"])
     earliest = F.min(F.struct("received_at", "sender", "subject", "margin", "spam_probability", "prediction"))
     return scored.groupBy("message_id").agg(earliest.alias("_f")).select(
@@ -95,9 +98,11 @@ def score_inbound_batch(spark: SparkSession, root: str) -> DataFrame:
 
 def score_mail_archive(spark: SparkSession, root: str) -> DataFrame:
     """Per mailbox of the unlabelled archive: stored messages, those predicted spam, mean probability."""
-    archive = read_table(spark, root, "mail_archive").dropDuplicates(["file"])
-    scored = score(standard_model(spark, root), archive.withColumnRenamed("message", "text"), keep=["file"])
-    return scored.groupBy(mailbox_of("file").alias("mailbox")).agg(
+    archive = read_table(spark, root, "mail_archive").withColumnRenamed("message", "text")
+    # Scored where it is read, so that only paths and scores are shuffled to count each file once.
+    scored = score(standard_model(spark, root), archive, keep=["file"])
+    files = scored.groupBy("file").agg(F.min(F.struct("spam_probability", "prediction")).alias("_s")).select("file", "_s.*")
+    return files.groupBy(mailbox_of("file").alias("mailbox")).agg(
         F.count(F.lit(1)).cast("bigint").alias("messages"),
         F.count_if(F.col("prediction") == 1).cast("bigint").alias("spam_messages"),
         F.avg("spam_probability").alias("mean_probability"),
@@ -263,6 +268,9 @@ def sender_reputation(spark: SparkSession, root: str, window_days: int = 28, ste
 
 def prediction_preview(spark: SparkSession, root: str, rows: int = 20) -> DataFrame:
     """The first ``rows`` inbound messages by id with their text cut to 50 characters and prediction."""
-    first = first_deliveries(inbound(spark, root).select(*FIRST_DELIVERY_COLUMNS))
-    scored = score(standard_model(spark, root), with_message_text(first), keep=["message_id", "text"])
+    messages = inbound(spark, root).select(*FIRST_DELIVERY_COLUMNS)
+    shown = messages.select(F.col("message_id").alias("shown")).distinct().orderBy("shown").limit(rows)
+    # Only the deliveries of the few messages shown are shuffled and scored.
+    messages = messages.join(F.broadcast(shown), F.col("message_id").eqNullSafe(F.col("shown")), "left_semi")
+    scored = score(standard_model(spark, root), with_message_text(first_deliveries(messages)), keep=["message_id", "text"])
     return preview(scored, rows=rows, order_by=["message_id"])

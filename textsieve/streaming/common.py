@@ -33,7 +33,7 @@ def stream_dirs(spark: SparkSession, root: str, job: str) -> tuple[str, str]:
 
 
 def run_available(query: StreamingQuery) -> None:
-    """Wait for an ``availableNow`` query and surface its failure."""
+    """Wait until a query ends or is stopped, and surface its failure."""
     query.awaitTermination()
     if query.exception() is not None:
         raise RuntimeError(f"streaming query {query.name} failed: {query.exception()}")

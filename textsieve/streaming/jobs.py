@@ -34,8 +34,12 @@ def _columns(df: DataFrame) -> str:
     return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema.fields)
 
 
-def score_stream(spark: SparkSession, root: str, trigger_available_now: bool = True) -> DataFrame:
-    """Score inbound rows as they arrive, appending one prediction per delivered row to a sink."""
+def score_stream(spark: SparkSession, root: str, every: str | None = None) -> DataFrame:
+    """Score inbound rows as they arrive, appending one prediction per delivered row to a sink.
+
+    Ends once the files present are read. With ``every``, such as ``'1 minute'``, it
+    looks for new files at that interval until the query is stopped.
+    """
     checkpoint, sink = stream_dirs(spark, root, "score_stream")
     model = saved_standard_model(spark, root)
     rows = read_table_stream(spark, root, "inbound_messages").select(
@@ -48,7 +52,7 @@ def score_stream(spark: SparkSession, root: str, trigger_available_now: bool = T
         .option("path", sink)
         .outputMode("append")
         .queryName("score_stream")
-        .trigger(availableNow=trigger_available_now)
+        .trigger(**({"processingTime": every} if every else {"availableNow": True}))
         .start()
     )
     run_available(query)
