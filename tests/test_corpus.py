@@ -122,3 +122,14 @@ def test_capped_sample_is_a_sub_bag_with_repeated_rows(spark):
         assert all(got[row] <= source[row] for row in got)
         sampled = Counter(tuple(r) for r in sample_source(df, limit, max(1, limit // 2)).collect())
         assert all(sampled[row] <= got[row] for row in sampled)
+
+
+def test_samples_do_not_depend_on_partitioning(spark):
+    from textsieve.sources.loading import sample_source
+
+    df = spark.range(1000).selectExpr("cast(id % 400 as string) as text", "if(id % 7 = 0, null, 'ham') as label")
+    samples = [
+        sorted(map(str, sample_source(df.repartition(n), 600, 300).collect())) for n in (1, 7)
+    ]
+    assert samples[0] == samples[1]
+    assert 220 < len(samples[0]) < 380

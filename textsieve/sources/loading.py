@@ -120,7 +120,11 @@ def sample_source(df: DataFrame, sample_limit: int | None, sample_size: int | No
         return df
     capped = _cap_rows(df, sample_limit, f"cap:{seed}")
     if sample_size and 0 < sample_size <= sample_limit:
-        capped = capped.sample(withReplacement=False, fraction=sample_size / sample_limit, seed=seed)
+        # Each copy of a row is drawn by a hash of its values and its number, so partitioning has no influence.
+        copies = capped.groupBy(*capped.columns).agg(F.count(F.lit(1)).alias("_n"))
+        copies = copies.select(*capped.columns, F.explode(F.sequence(F.lit(1), F.col("_n").cast("int"))).alias("_copy"))
+        drawn = F.pmod(F.xxhash64(F.lit(f"sample:{seed}"), "_copy", *capped.columns), F.lit(2**32)) / F.lit(2.0**32)
+        capped = copies.where(drawn < sample_size / sample_limit).drop("_copy")
     return capped
 
 
