@@ -15,7 +15,7 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from textsieve.plans import contributions, corpus, feedback, inbound, retraining, training
+from textsieve.plans import campaigns, contributions, corpus, feedback, inbound, retraining, training
 from textsieve.session import CLUSTER_SETTINGS, ensure_checkpoint_dir
 from textsieve.streaming import jobs as streaming
 
@@ -55,6 +55,10 @@ JOBS = {
     "retrain_versioned": retraining.retrain_versioned,
     "retrain_with_feedback": retraining.retrain_with_feedback,
     "weekly_retrain_backtest": retraining.weekly_retrain_backtest,
+    "promote_retrained_model": retraining.promote_retrained_model,
+    "train_legacy": training.train_legacy,
+    "weekly_spam_campaigns": campaigns.weekly_spam_campaigns,
+    "stream_model_mistakes": streaming.stream_model_mistakes,
     "score_stream": streaming.score_stream,
     "stream_dedup_deliveries": streaming.stream_dedup_deliveries,
     "stream_report_counts": streaming.stream_report_counts,
@@ -66,7 +70,7 @@ JOBS = {
 def main(argv=None) -> int:
     parser = argparse.ArgumentParser(prog="python -m textsieve", description="Run a textsieve job.")
     parser.add_argument("job", nargs="?", help="job name (see --list)")
-    parser.add_argument("folder", nargs="?", help="folder holding the input tables as <name>.parquet")
+    parser.add_argument("folder", nargs="?", help="folder holding the input tables as <name>.parquet; message sources may be <name>.csv")
     parser.add_argument("--output", help="write the result here as Parquet instead of printing it")
     parser.add_argument("--rows", type=int, default=20, help="rows to print")
     parser.add_argument("--list", action="store_true", help="list the jobs")

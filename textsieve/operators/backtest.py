@@ -28,6 +28,9 @@ from textsieve.functions.time import utc_next_monday
 from textsieve.operators.features import NUM_BUCKETS, hashed_term_counts, tokenize
 from textsieve.session import ensure_checkpoint_dir
 
+# Up to so many weekly bucket weights (of about 30 bytes) are sent to every task; that's almost four years of weeks.
+BROADCAST_WEIGHTS = 2_000_000
+
 
 def weekly_models(
     corpus: DataFrame,
@@ -173,6 +176,9 @@ def score_weekly(tests: DataFrame, buckets: DataFrame, classes: DataFrame, num_b
     """
     counts = hashed_term_counts(tokenize(tests), keep=("week_start", "message_id"), num_buckets=num_buckets)
     weights = buckets.select("week_start", "bucket", (F.col("idf") * (F.col("ll_1") - F.col("ll_0"))).alias("w"))
+    # A frequent word's bucket is a hot join key, so the weights are broadcast as long as they are few.
+    if classes.count() * num_buckets <= BROADCAST_WEIGHTS:
+        weights = F.broadcast(weights)
     sums = counts.join(weights, ["week_start", "bucket"]).groupBy("week_start", "message_id").agg(
         F.sum(F.col("tf") * F.col("w")).alias("s")
     )

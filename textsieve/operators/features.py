@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import HashingTF, RegexTokenizer, StopWordsRemover
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 NUM_BUCKETS = 10_000
@@ -38,6 +38,12 @@ def tokenize(df: DataFrame, text_col: str = "text") -> DataFrame:
     return PipelineModel(stages=[tokenizer(text_col), stop_words_remover()]).transform(df)
 
 
+def vector_entries(vector_col: str) -> Column:
+    """The non-zero entries of a sparse vector as an array of ``(bucket, tf)``."""
+    u = F.unwrap_udt(F.col(vector_col))
+    return F.arrays_zip(u["indices"].alias("bucket"), u["values"].alias("tf"))
+
+
 def sparse_entries(df: DataFrame, vector_col: str, index_col: str = "bucket", value_col: str = "tf") -> DataFrame:
     """Explode a sparse vector column into ``(index, value)`` rows, keeping the other columns."""
     others = [c for c in df.columns if c != vector_col]

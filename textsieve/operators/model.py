@@ -52,12 +52,14 @@ def fit_model(
     num_buckets: int = NUM_BUCKETS,
     smoothing: float = 1.0,
     require_both_classes: bool = True,
+    raw_tokens: bool = False,
 ) -> PipelineModel:
     """Fit cleaning, tokenising, hashing, IDF and Naive Bayes on the training rows.
 
     The hashed term frequencies are persisted once and feed both estimators, so
     the training text is tokenised a single time. Fails when the training rows
-    lack a class.
+    lack a class. With ``raw_tokens`` the texts are not cleaned, only lower-cased
+    and split at each white-space character.
     """
     if require_both_classes:
         counts = class_counts(train, label_col)
@@ -65,6 +67,8 @@ def fit_model(
         if missing:
             raise ValueError(f"training rows lack class(es) {missing}; both spam and ham are required")
     stages = feature_stages(text_col, num_buckets)
+    if raw_tokens:
+        stages = [Tokenizer(inputCol=text_col, outputCol="tokens")] + stages[2:]
     hashed = (
         PipelineModel(stages=stages)
         .transform(train)
@@ -106,11 +110,11 @@ def legacy_raw_model(model: PipelineModel, text_col: str = "text") -> PipelineMo
 
 
 def idf_stage(model: PipelineModel):
-    return model.stages[4]
+    return model.stages[-2]
 
 
 def naive_bayes_stage(model: PipelineModel):
-    return model.stages[5]
+    return model.stages[-1]
 
 
 def idf_table(model: PipelineModel) -> DataFrame:

@@ -16,7 +16,7 @@ from textsieve.operators import corpus as ops
 from textsieve.operators import features
 from textsieve.operators.features import tokenize
 from textsieve.operators.split import hash_split, random_split
-from textsieve.sources.catalog import publish_table
+from textsieve.sources.catalog import VersionedTable, publish_table
 from textsieve.sources.loading import LoadedSources, load_sources, read_table, sample_source
 from textsieve.sources.specs import DEFAULT_SOURCES, SourceSpec, source_by_name
 from textsieve.session import workspace
@@ -48,19 +48,28 @@ def corpus_location(spark: SparkSession, root: str) -> str:
     return f"{workspace(spark, root)}/tables/{CATALOG_DB}/{CORPUS_TABLE}"
 
 
-def publish_corpus(spark: SparkSession, root: str, corpus_df: DataFrame, location: str | None = None) -> DataFrame:
-    """Overwrite the corpus files and (re)declare the catalog table; returns the table."""
-    location = location or corpus_location(spark, root)
-    typed = corpus_df.select(F.col("text").cast("string"), F.col("label").cast("int"))
-    return publish_table(spark, typed, CATALOG_DB, CORPUS_TABLE, location)
+def corpus_table(spark: SparkSession, root: str) -> VersionedTable:
+    """The corpus as last published, without contributions."""
+    return VersionedTable(spark, corpus_location(spark, root))
+
+
+def source_status_table(spark: SparkSession, root: str) -> VersionedTable:
+    """Which sources went into the published corpus, and why others did not."""
+    return VersionedTable(spark, f"{corpus_location(spark, root)}_sources")
 
 
 # ---- queries -------------------------------------------------------------
 
 
 def build_clean_corpus(spark: SparkSession, root: str) -> DataFrame:
-    """Read the five sources, clean, filter short texts, de-duplicate, publish; return the table."""
-    return publish_corpus(spark, root, corpus(spark, root))
+    """Read the five sources, clean, filter short texts, de-duplicate, publish; return the table.
+
+    The status of every source is written beside the corpus.
+    """
+    result = loaded(spark, root)
+    source_status_table(spark, root).commit(result.status)
+    typed = ops.clean_corpus(result.rows).select(F.col("text").cast("string"), F.col("label").cast("int"))
+    return publish_table(spark, typed, CATALOG_DB, CORPUS_TABLE, corpus_location(spark, root))
 
 
 def publish_corpus_table(spark: SparkSession, root: str) -> DataFrame:
@@ -181,5 +190,9 @@ def train_test_split(spark: SparkSession, root: str) -> DataFrame:
 
 
 def random_split_legacy(spark: SparkSession, root: str) -> DataFrame:
-    """Spark's seeded randomSplit of the published corpus table (legacy split; depends on partitioning)."""
-    return random_split(publish_corpus_table(spark, root))
+    """Spark's seeded randomSplit of the published corpus (legacy split; depends on partitioning).
+
+    The corpus is published first only if it never was.
+    """
+    table = corpus_table(spark, root)
+    return random_split(table.read() if table.exists() else build_clean_corpus(spark, root))

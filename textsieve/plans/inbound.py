@@ -11,14 +11,14 @@ from textsieve.functions import clean_text, legacy_clean_text, mailbox_of, sende
 from textsieve.functions.time import utc_month_start, utc_week_start
 from textsieve.operators.corpus import MIN_LENGTH
 from textsieve.operators.deliveries import FIRST_DELIVERY_COLUMNS, first_deliveries, with_message_text
-from textsieve.operators.features import NUM_BUCKETS, hashed_term_counts, tokenize
+from textsieve.operators.features import NUM_BUCKETS, hashed_term_counts, hashing_tf, tokenize, vector_entries
 from textsieve.operators.metrics import grouped_metrics
 from textsieve.operators.model import prediction_preview as preview
 from textsieve.operators.model import score
 from textsieve.plans import corpus as corpus_jobs
 from textsieve.plans import feedback as feedback_jobs
 from textsieve.plans.training import standard_model
-from textsieve.session import workspace
+from textsieve.session import ensure_checkpoint_dir, workspace
 from textsieve.sources.catalog import publish_table
 from textsieve.sources.loading import read_table
 
@@ -142,13 +142,10 @@ def feature_drift(spark: SparkSession, root: str, num_buckets: int = NUM_BUCKETS
     baseline (at most V rows), and no month x bucket grid is built.
     """
     V = float(num_buckets)
-    # At most V rows; kept so the constants and the join below share one pass over the corpus.
-    baseline = (
-        hashed_term_counts(tokenize(corpus_jobs.corpus(spark, root)), num_buckets=num_buckets)
-        .groupBy("bucket")
-        .agg(F.sum("tf").alias("b"))
-        .persist()
-    )
+    # At most V rows, so they may pass through the driver; the constants and the join below then share one pass over the corpus.
+    terms = hashed_term_counts(tokenize(corpus_jobs.corpus(spark, root)), num_buckets=num_buckets)
+    used_buckets = terms.groupBy("bucket").agg(F.sum("tf").alias("b")).collect()
+    baseline = spark.createDataFrame(used_buckets, "bucket int, b double")
     stats = baseline.agg(
         F.coalesce(F.sum("b"), F.lit(0.0)).alias("Q"),
         F.count(F.lit(1)).alias("used"),
@@ -162,15 +159,19 @@ def feature_drift(spark: SparkSession, root: str, num_buckets: int = NUM_BUCKETS
     s1 = float(stats["sum_log"]) - used * math.log(B) + unused * math.log(1.0 / B)
     s2 = (float(stats["sum_xlog"]) - math.log(B) * (float(stats["Q"]) + used)) / B + unused * (1.0 / B) * math.log(1.0 / B)
 
-    first = first_deliveries(inbound(spark, root).select(*FIRST_DELIVERY_COLUMNS))
-    monthly = with_message_text(first).select(
-        utc_month_start("received_at").alias("month"), clean_text(F.col("text")).alias("text")
+    # Texts become bucket counts where they are read; only those are shuffled to keep each message's first delivery.
+    deliveries = with_message_text(inbound(spark, root).select(*FIRST_DELIVERY_COLUMNS))
+    tokens = tokenize(deliveries.withColumn("text", clean_text(F.col("text"))))
+    counted = hashing_tf("filtered_tokens", "vector", num_buckets).transform(tokens)
+    earliest = F.min(F.struct("received_at", "sender", "subject", vector_entries("vector").alias("counts")))
+    first = counted.groupBy("message_id").agg(earliest.alias("_f")).select(
+        utc_month_start("_f.received_at").alias("month"), F.col("_f.counts").alias("counts")
     )
-    messages = monthly.groupBy("month").agg(F.count(F.lit(1)).cast("bigint").alias("messages"))
+    messages = first.groupBy("month").agg(F.count(F.lit(1)).cast("bigint").alias("messages"))
     per_bucket = (
-        hashed_term_counts(tokenize(monthly), keep=("month",), num_buckets=num_buckets)
-        .groupBy("month", "bucket")
-        .agg(F.sum("tf").alias("month_tf"))
+        first.select("month", F.explode("counts").alias("_c"))
+        .groupBy("month", F.col("_c.bucket").alias("bucket"))
+        .agg(F.sum("_c.tf").alias("month_tf"))
     )
     totals = per_bucket.groupBy("month").agg(F.sum("month_tf").alias("month_total"))
     A = F.col("month_total") + F.lit(V)
@@ -205,17 +206,20 @@ def emerging_spam_terms(spark: SparkSession, root: str, k: int = 20, days: int =
         .select(clean_text(F.col("text")).alias("text"))
     )
     current_tokens = tokenize(recent)
-    n_b = corpus_spam.count()
-    n_c = current_tokens.count()
-    df_b = _doc_freq(corpus_spam).withColumnRenamed("doc_freq", "baseline_df")
-    df_c = _doc_freq(current_tokens).withColumnRenamed("doc_freq", "current_df")
-    scored = df_c.join(df_b, "token", "left").select(
-        "token",
-        "current_df",
-        F.coalesce("baseline_df", F.lit(0)).cast("bigint").alias("baseline_df"),
-    ).withColumn(
+    ensure_checkpoint_dir(spark)
+    # One pass over each side: the null token stands for every message, so its counts are the numbers of messages.
+    terms = (
+        _distinct_tokens(current_tokens, "current_df", "baseline_df")
+        .unionByName(_distinct_tokens(corpus_spam, "baseline_df", "current_df"))
+        .groupBy("token")
+        .agg(F.sum("current_df").alias("current_df"), F.sum("baseline_df").alias("baseline_df"))
+        .checkpoint()
+    )
+    messages = terms.where(F.col("token").isNull()).first() or {"current_df": 0, "baseline_df": 0}
+    scored = terms.where(F.col("token").isNotNull() & (F.col("current_df") > 0)).withColumn(
         "score",
-        F.log((F.col("current_df") + 1) / F.lit(n_c + 2.0)) - F.log((F.col("baseline_df") + 1) / F.lit(n_b + 2.0)),
+        F.log((F.col("current_df") + 1) / F.lit(messages["current_df"] + 2.0))
+        - F.log((F.col("baseline_df") + 1) / F.lit(messages["baseline_df"] + 2.0)),
     )
     top = scored.orderBy(F.col("score").desc(), F.col("token").asc()).limit(k)
     return top.select(
@@ -227,12 +231,10 @@ def emerging_spam_terms(spark: SparkSession, root: str, k: int = 20, days: int =
     )
 
 
-def _doc_freq(tokens_df: DataFrame) -> DataFrame:
-    return (
-        tokens_df.select(F.explode(F.array_distinct("filtered_tokens")).alias("token"))
-        .groupBy("token")
-        .agg(F.count(F.lit(1)).cast("bigint").alias("doc_freq"))
-    )
+def _distinct_tokens(tokens_df: DataFrame, counted: str, other: str) -> DataFrame:
+    """A row per message and distinct token, and one with a null token per message."""
+    tokens = F.concat(F.array(F.lit(None).cast("string")), F.array_distinct("filtered_tokens"))
+    return tokens_df.select(F.explode(tokens).alias("token"), F.lit(1).alias(counted), F.lit(0).alias(other))
 
 
 def sender_reputation(spark: SparkSession, root: str, window_days: int = 28, step_days: int = 7) -> DataFrame:

@@ -1,14 +1,14 @@
 """Catalog tables.
 
-``publish_table`` overwrites a table's Parquet files and declares an external
-catalog table over them, creating the database when absent.
-
-``VersionedTable`` serves tables that are updated in place (upserts of
-feedback labels, contributed samples, metric history). Each change writes a
-complete new version folder next to the earlier ones; Spark's ``_SUCCESS``
-marker shows that a version was fully written, and the newest such version is
-current. Readers therefore see one whole version, a crashed write is ignored,
-and the table can be found again by a later job from storage alone.
+A table lives in version folders below one location. Each change writes a
+complete new version next to the earlier ones; Spark's ``_SUCCESS`` marker
+shows that a version was fully written, and the newest such version is
+current. Readers therefore see one whole version, results read earlier stay
+readable, a crashed write is ignored, and the table can be found again by a
+later job from storage alone. Nothing here deletes old versions: remove them
+by a retention rule once no job reads them any more.
+
+``publish_table`` writes a version and declares an external catalog table over it.
 """
 
 from __future__ import annotations
@@ -24,39 +24,41 @@ def _ddl_columns(df: DataFrame) -> str:
     return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema.fields)
 
 
+def _replace_name(spark: SparkSession, database: str, name: str, location: str) -> str:
+    """Free ``database.name`` of an earlier table or view and return it quoted; files stay."""
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{location}'")
+    quoted = f"`{database}`.`{name}`"
+    if spark.catalog.tableExists(quoted):
+        kind = "VIEW" if spark.catalog.getTable(quoted).tableType == "VIEW" else "TABLE"
+        spark.sql(f"DROP {kind} {quoted}")
+    return quoted
+
+
 def register_table(spark: SparkSession, database: str, table: str, location: str, columns_ddl: str) -> None:
     """Declare ``database.table`` as an external Parquet table over ``location``, replacing an earlier one.
 
     A database created here lives in the folder above the table's location, next to its tables.
     """
-    parent = location.rstrip("/").rsplit("/", 1)[0]
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{parent}'")
-    spark.sql(f"DROP TABLE IF EXISTS `{database}`.`{table}`")
-    spark.sql(
-        f"CREATE TABLE `{database}`.`{table}` ({columns_ddl}) USING parquet LOCATION '{location}'"
-    )
-
-
-def publish_table(
-    spark: SparkSession,
-    df: DataFrame,
-    database: str,
-    table: str,
-    location: str,
-    partition_by: Sequence[str] = (),
-) -> DataFrame:
-    """Overwrite ``location`` with ``df`` and declare ``database.table`` over it.
-
-    Earlier files at the location are replaced, so a rerun leaves the same rows.
-    Returns the table read back by name.
+    quoted = _replace_name(spark, database, table, location.rstrip("/").rsplit("/", 1)[0])
+    spark.sql(f"CREATE TABLE {quoted} ({columns_ddl}) USING parquet LOCATION '{location}'")
+
+
+def register_view(spark: SparkSession, database: str, view: str, location: str, query: str) -> DataFrame:
+    """Declare ``database.view`` over ``query``, replacing an earlier table or view, and return it.
+
+    ``location`` is the database's folder if it is created here.
+    """
+    quoted = _replace_name(spark, database, view, location)
+    spark.sql(f"CREATE VIEW {quoted} AS {query}")
+    return spark.table(quoted)
+
+
+def publish_table(spark: SparkSession, df: DataFrame, database: str, table: str, location: str) -> DataFrame:
+    """Write ``df`` as the current version below ``location`` and return it by its name ``database.table``.
+
+    A rerun leaves the same rows under the name, never those of two runs.
     """
-    writer = df.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(location)
-    register_table(spark, database, table, location, _ddl_columns(df))
-    if partition_by:
-        spark.sql(f"MSCK REPAIR TABLE `{database}`.`{table}`")
+    VersionedTable(spark, location, database, table).commit(df)
     return spark.table(f"`{database}`.`{table}`")
 
 
@@ -72,34 +74,35 @@ class VersionedTable:
         self.table = table
 
     def _versions(self) -> list[int]:
-        done = []
-        for name in list_children(self.spark, self.location):
-            if name.startswith(self.PREFIX) and name[len(self.PREFIX):].isdigit():
-                if path_exists(self.spark, f"{self.location}/{name}/_SUCCESS"):
-                    done.append(int(name[len(self.PREFIX):]))
-        return sorted(done)
+        """Numbers of all version folders, newest first, crashed writes included."""
+        names = [n[len(self.PREFIX):] for n in list_children(self.spark, self.location) if n.startswith(self.PREFIX)]
+        return sorted((int(n) for n in names if n.isdigit()), reverse=True)
 
     def current_version(self) -> int | None:
-        versions = self._versions()
-        return versions[-1] if versions else None
+        for version in self._versions():
+            if path_exists(self.spark, f"{self.version_path(version)}/_SUCCESS"):
+                return version
+        return None
 
     def version_path(self, version: int) -> str:
         return f"{self.location}/{self.PREFIX}{version:08d}"
 
+    def current_path(self) -> str:
+        version = self.current_version()
+        if version is None:
+            raise FileNotFoundError(f"no complete version under {self.location}")
+        return self.version_path(version)
+
     def exists(self) -> bool:
         return self.current_version() is not None
 
     def read(self) -> DataFrame:
-        version = self.current_version()
-        if version is None:
-            raise FileNotFoundError(f"no complete version under {self.location}")
-        return self.spark.read.parquet(self.version_path(version))
+        return self.spark.read.parquet(self.current_path())
 
     def commit(self, df: DataFrame) -> DataFrame:
         """Write ``df`` as the next version and point the catalog table at it."""
-        version = (self.current_version() or 0) + 1
-        path = self.version_path(version)
-        df.write.mode("overwrite").parquet(path)
+        path = self.version_path(max(self._versions(), default=0) + 1)
+        df.write.parquet(path)
         if self.database and self.table:
             register_table(self.spark, self.database, self.table, path, _ddl_columns(df))
         return self.spark.read.parquet(path)

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from textsieve.session import path_exists
 from textsieve.sources.specs import DEFAULT_SOURCES, SourceSpec
 
 CORPUS_COLUMNS = ("text", "label")
@@ -36,6 +37,25 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
+def source_path(spark: SparkSession, root: str, name: str) -> str:
+    """Where source ``name`` lies below ``root``: its Parquet files, else its CSV files if there are any."""
+    csv = f"{root.rstrip('/')}/{name}.csv"
+    return csv if not path_exists(spark, table_path(root, name)) and path_exists(spark, csv) else table_path(root, name)
+
+
+def sources_state(spark: SparkSession, root: str, sources: Sequence[SourceSpec] = DEFAULT_SOURCES) -> str:
+    """A short text that changes whenever a file of the sources is added, replaced or removed.
+
+    Spark lists the files; only their paths, sizes and times are read.
+    """
+    paths = [p for p in (source_path(spark, root, s.name) for s in sources) if path_exists(spark, p)]
+    if not paths:
+        return "no files"
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(paths)
+    digest = F.sum(F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)"))
+    return "{} files, {}".format(*files.agg(F.count(F.lit(1)), digest).first())
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
 
@@ -136,6 +156,16 @@ def parquet_reader(root: str) -> Reader:
     return lambda spark, spec: read_table(spark, root, spec.name)
 
 
+def folder_reader(root: str) -> Reader:
+    """Read each source from ``root/<name>.parquet`` or, where that is absent, from a headed CSV ``root/<name>.csv``."""
+    from_parquet, from_csv = parquet_reader(root), csv_reader(root)
+
+    def read(spark: SparkSession, spec: SourceSpec) -> DataFrame:
+        return (from_csv if source_path(spark, root, spec.name).endswith(".csv") else from_parquet)(spark, spec)
+
+    return read
+
+
 def csv_reader(root: str, file_names: Mapping[str, str] | None = None) -> Reader:
     """Read each source from a headed CSV file below ``root`` (``<name>.csv`` unless mapped)."""
     names = dict(file_names or {})
@@ -201,7 +231,7 @@ def load_sources(
     if reader is None:
         if root is None:
             raise ValueError("give root or reader")
-        reader = parquet_reader(root)
+        reader = folder_reader(root)
     frames, meta, loaded = [], [], []
     for spec in sources:
         frame, (status, reason) = _prepare(spark, spec, reader, apply_sampling)
