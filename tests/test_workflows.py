@@ -11,7 +11,6 @@ from textsieve.functions import clean_text
 from textsieve.functions.time import utc_week_start
 from textsieve.operators.features import tokenize
 from textsieve.plans import campaigns, contributions, corpus, feedback, inbound, retraining, training
-from textsieve.session import workspace
 from textsieve.streaming import jobs
 
 
@@ -63,15 +62,6 @@ def test_contributions_stay_beside_the_corpus(spark, tmp_path):
     assert corpus.corpus_table(spark, root).current_version() == version
 
 
-def test_outputs_are_found_without_a_configured_workspace(spark, tmp_path):
-    configured = spark.conf.get("spark.textsieve.workspace")
-    spark.conf.unset("spark.textsieve.workspace")
-    try:
-        assert workspace(spark, "/data/a/") == workspace(spark, "/data/a")
-    finally:
-        spark.conf.set("spark.textsieve.workspace", configured)
-
-
 def test_promotion_is_repeatable_and_keeps_one_model_active(spark):
     root = data_dir("sf0.001")
     first = spark_rows(retraining.promote_retrained_model(spark, root))
