@@ -55,6 +55,19 @@ def test_quality_counts(docs):
     assert found[3]["kept"] and not found[0]["kept"]
 
 
+def test_a_fifth_of_junk_does_not_widen_the_limits(spark):
+    # Made-up texts; each source has 20 % of one kind of junk.
+    plain = lambda i: f"The {i} report was read\n" + " ".join(f"word{i + j}" for j in range(20 + i % 30))
+    junk = {
+        "symbols": lambda i: " ".join(f"w{i + j}$#*" for j in range(30)),
+        "capitals": lambda i: plain(i).upper(),
+    }
+    rows = [(i, junk[s](i) if i % 5 == 0 else plain(i), "en", s) for s in junk for i in range(1000)]
+    found = apply_quality_rules(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")).collect()
+    assert not any(r["base_failed"] for r in found)
+    assert all(r["kept"] == (r["doc_id"] % 5 > 0) for r in found)
+
+
 def test_near_duplicates(docs):
     found = {r["doc_id"]: r for r in near_duplicates.near_duplicate_groups(docs).collect()}
     assert [found[i]["component_id"] for i in range(len(TEXTS))] == [0, 1, 2, 3, 3, 3, 6, 7, 8, 3]

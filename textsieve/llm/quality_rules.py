@@ -4,10 +4,12 @@ A first pass summarises simple text ratios per (language, source) in KLL
 quantile sketches. Sketches merge, so each task sends one small sketch per
 group whatever the number of rows, and groups too small to judge by take the
 merged sketch of their language, or of the whole corpus. A limit lies a few
-spreads beyond the median, where the spread is the distance from the median to
-the 90th percentile. Ordinary text therefore stays whatever a group's habits
-are, and a group is never cut by a fixed share. The second pass joins the
-limits to the documents and decides.
+spreads beyond the median, where the spread follows from the distance between
+the median and a quartile. Ordinary text therefore stays whatever a group's
+habits are, a group is never cut by a fixed share, and junk does not widen the
+limits unless it fills a quarter of the group. Texts that fail a base rule are
+left out of the sketches. The second pass joins the limits to the documents and
+decides.
 
 Two fixed base rules come first: a text of fewer than 10 words fails, and so
 does one in which over a fifth of the words lie in repeated five-word runs.
@@ -32,20 +34,21 @@ LEAST_SPREAD = {
     "chars_per_word": 1.0,
 }
 SPREADS = 4.0
+# A spread is the distance from the median to the 90th percentile of a normal distribution with the group's quartiles.
+SPREAD_PER_QUARTILE = 1.9
 MIN_GROUP_ROWS = 200
 SKETCH_SIZE = 400
 # Limits are a few doubles per group; up to this many groups they are broadcast, beyond it joined by shuffle.
 MAX_BROADCAST_GROUPS = 20_000
 
 
-def text_counts(text: Column, repeats: bool = True) -> Column:
+def text_counts(text: Column) -> Column:
     """Struct of counts over a whole text; all 0 for null.
 
     ``n_words``, ``word_chars`` (code points in words), ``n_symbols``
     (characters of ``#*$%&|<>``), ``n_lines`` (lines with a word),
-    ``n_dup_lines`` (of those, equal to an earlier line), ``n_capitals`` and,
-    if ``repeats``, ``n_repeat_words`` (words in five-word runs that occur
-    twice or more).
+    ``n_dup_lines`` (of those, equal to an earlier line), ``n_capitals`` and
+    ``n_repeat_words`` (words in five-word runs that occur twice or more).
     """
     text = F.coalesce(text, F.lit(""))
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(r"[^ \t\n\x0B\f\r]"))
@@ -53,8 +56,11 @@ def text_counts(text: Column, repeats: bool = True) -> Column:
     long = lambda column: column.cast("bigint")
 
     def counts(w: Column) -> Column:
-        fields = [long(F.size(w)).alias("n_words"), long(F.length(F.array_join(w, ""))).alias("word_chars")]
-        return F.struct(*fields, *([long(repeated_words(w, 5)).alias("n_repeat_words")] if repeats else []))
+        return F.struct(
+            long(F.size(w)).alias("n_words"),
+            long(F.length(F.array_join(w, ""))).alias("word_chars"),
+            long(repeated_words(w, 5)).alias("n_repeat_words"),
+        )
 
     return F.struct(
         let(words(text), counts).alias("in_words"),
@@ -70,6 +76,11 @@ def text_counts(text: Column, repeats: bool = True) -> Column:
     )
 
 
+def _base_failed(counts: Column) -> Column:
+    n_words, n_repeat = counts["in_words"]["n_words"], counts["in_words"]["n_repeat_words"]
+    return (n_words < 10) | (100 * n_repeat > 20 * n_words)
+
+
 def _ratios(counts: Column) -> dict[str, Column]:
     """Ratios by name; null where a text has no words."""
     in_words, in_lines = counts["in_words"], counts["in_lines"]
@@ -86,17 +97,18 @@ def group_limits(docs: DataFrame, text: str = "text", groups: Sequence[str] = ("
 
     ``group`` is a struct of the group columns, nulls being a value of their
     own. The first group column is the coarser one (language) that small
-    groups fall back to.
+    groups fall back to. Groups whose texts all fail the base rules are left out.
     """
     names = list(LEAST_SPREAD)
     keys = F.struct(*[docs[c].cast("string").alias(f"g{i}") for i, c in enumerate(groups)])
-    counted = docs.select(keys.alias("group"), text_counts(docs[text], repeats=False).alias("counts"))
-    ratios = _ratios(F.col("counts"))
+    counted = docs.select(keys.alias("group"), text_counts(docs[text]).alias("counts"))
+    # Sketches skip nulls. A filter instead would be moved before the counts and compute them twice.
+    judged = {n: F.when(~_base_failed(F.col("counts")), ratio) for n, ratio in _ratios(F.col("counts")).items()}
     sketched = (
-        counted.select("group", *[ratios[n].alias(n) for n in names])
-        .where(F.col("chars_per_word").isNotNull())
+        counted.select("group", *[judged[n].alias(n) for n in names])
         .groupBy("group")
-        .agg(F.count("*").alias("rows"), *[F.kll_sketch_agg_double(n, SKETCH_SIZE).alias(n) for n in names])
+        .agg(F.count("chars_per_word").alias("rows"), *[F.kll_sketch_agg_double(n, SKETCH_SIZE).alias(n) for n in names])
+        .where("rows > 0")
     )
     ensure_checkpoint_dir(docs.sparkSession)
     sketched = sketched.checkpoint()
@@ -111,9 +123,9 @@ def group_limits(docs: DataFrame, text: str = "text", groups: Sequence[str] = ("
             .otherwise(F.col(f"{name}_all"))
         )
         at = lambda rank: F.kll_sketch_get_quantile_double(sketch, F.lit(rank))
-        spread = lambda distance: SPREADS * F.greatest(distance, F.lit(LEAST_SPREAD[name]))
+        spread = lambda distance: SPREADS * F.greatest(SPREAD_PER_QUARTILE * distance, F.lit(LEAST_SPREAD[name]))
         return F.struct(
-            (at(0.5) - spread(at(0.5) - at(0.1))).alias("low"), (at(0.5) + spread(at(0.9) - at(0.5))).alias("high")
+            (at(0.5) - spread(at(0.5) - at(0.25))).alias("low"), (at(0.5) + spread(at(0.75) - at(0.5))).alias("high")
         ).alias(name)
 
     return (
@@ -143,19 +155,18 @@ def apply_quality_rules(docs: DataFrame, text: str = "text", groups: Sequence[st
     )
     joined = rows.join(F.broadcast(limits) if few else limits, F.col("own_group") == F.col("group"), "left")
     in_words, in_lines = F.col("counts.in_words"), F.col("counts.in_lines")
-    n_words, n_repeat = in_words["n_words"], in_words["n_repeat_words"]
-    base_failed = (n_words < 10) | (100 * n_repeat > 20 * n_words)
+    base_failed = _base_failed(F.col("counts"))
     within = F.lit(True)
     for name, ratio in _ratios(F.col("counts")).items():
         limit = F.col("limits")[name]
         within = within & F.coalesce(ratio.between(limit["low"], limit["high"]), F.lit(True))
     return joined.select(
         *[F.col("row")[c].alias(c) for c in carried],
-        n_words.alias("n_words"),
+        in_words["n_words"].alias("n_words"),
         in_words["word_chars"].alias("word_chars"),
         F.col("counts.n_symbols").alias("n_symbols"),
         in_lines["n_dup_lines"].alias("n_dup_lines"),
-        n_repeat.alias("n_repeat_words"),
+        in_words["n_repeat_words"].alias("n_repeat_words"),
         base_failed.alias("base_failed"),
         (~base_failed & within).alias("kept"),
     )
