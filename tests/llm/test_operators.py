@@ -126,6 +126,16 @@ def test_rewriting_template_is_detected():
     assert [renderer.add("user", "hi").rewrites, renderer.add("user", "ho").rewrites] == [False, True]
 
 
+def test_likeness_of_copies_with_scattered_edits():
+    words = [f"{i * 7919 % 10007}th" for i in range(1000)]
+    edited = " ".join("edit" if i % 100 == 50 else w for i, w in enumerate(words))
+    like = lambda one, other: fingerprints.likeness(fingerprints.fingerprint(one), fingerprints.fingerprint(other))
+    assert 0.85 < like(" ".join(words), edited) < 1
+    assert like(BASE, f"?{BASE[1:-1]}?") > 0.9
+    assert like("go " * 3000, "go " * 1000 + "no " + "go " * 1000 + "no " + "go " * 998) > 0.9
+    assert like(" ".join(words), " ".join(f"{i * 31 % 9973}x" for i in range(1000))) < 0.1
+
+
 def test_prefix_hashes_and_likeness():
     one, other = fingerprints.PrefixHashes("xxabcdefgh"), fingerprints.PrefixHashes("abcdefzz")
     assert one.common_extension(2, other, 0) == 6

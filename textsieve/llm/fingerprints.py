@@ -3,8 +3,10 @@
 The prefix hashes of a text give the hash of any span in constant time, so any
 two spans can be compared, and the longest common extension of two places is
 found by binary search. A fingerprint keeps the hashes of a text's beginnings
-and ends of some fixed lengths. Two fingerprints then tell about how much the
-texts share from either side, which finds an edit anywhere between.
+and ends of some fixed lengths, which tell how much two texts share from either
+side. It also keeps the smallest hashes among all short spans of the text. Equal
+passages choose equal spans wherever they lie, so the spans that two
+fingerprints share tell how much is equal between scattered edits.
 """
 
 from __future__ import annotations
@@ -20,6 +22,10 @@ BASES = (911_382_323, 972_663_749)
 # Four lengths for each doubling, from 1 code point to 2^40.
 MARKS = np.array(sorted({int(2 ** (i / 4)) for i in range(161)}))
 
+# Code points in a short span, and how many spans a fingerprint keeps; their share is off by about 0.04 at most in two of three cases.
+SPAN = 16
+KEPT_SPANS = 128
+
 
 class _Powers:
     """Powers of a number under a prime modulus, as many as needed so far."""
@@ -65,14 +71,28 @@ class PrefixHashes:
         return bisect_left(range(1, most + 1), 1, key=differs)
 
 
+def _chosen_spans(hashes: PrefixHashes) -> np.ndarray:
+    """The smallest mixed hashes of all short spans, in order; the n-th occurrence of a span counts as a span of its own."""
+    starts = np.arange(max(hashes.length - SPAN + 1, 0))
+    found = np.sort(hashes.spans(starts, starts + SPAN))
+    first = np.maximum.accumulate(np.where(np.diff(found, prepend=~found[:1]) != 0, starts, 0))
+    mixed = (found + (starts - first).astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) * np.uint64(0xBF58476D1CE4E5B9)
+    mixed = (mixed ^ mixed >> np.uint64(31)) * np.uint64(0x94D049BB133111EB)
+    mixed ^= mixed >> np.uint64(29)
+    return np.sort(np.partition(mixed, KEPT_SPANS)[:KEPT_SPANS] if len(mixed) > KEPT_SPANS else mixed)
+
+
 def fingerprint(text: str | None) -> str:
-    """``length.hash.beginnings.ends`` of a whole text; equal texts, and null and empty ones, have equal fingerprints."""
+    """``length.hash.beginnings.ends.spans`` of a whole text; equal texts, and null and empty ones, have equal fingerprints."""
     hashes = PrefixHashes(text or "")
     n = hashes.length
     marks = MARKS[: np.searchsorted(MARKS, n, "right")]
     short = lambda spans: base64.b64encode((spans & np.uint64(0xFFFFFF)).astype("<u4").view(np.uint8).reshape(-1, 4)[:, :3].tobytes()).decode()
     zero = np.zeros(len(marks), np.int64)
-    return f"{n:x}.{int(hashes.spans(0, n)):016x}.{short(hashes.spans(zero, marks))}.{short(hashes.spans(n - marks, zero + n))}"
+    # The upper 48 bits keep the order.
+    spans = base64.b64encode(_chosen_spans(hashes).astype(">u8").view(np.uint8).reshape(-1, 8)[:, :6].tobytes()).decode()
+    sides = f"{short(hashes.spans(zero, marks))}.{short(hashes.spans(n - marks, zero + n))}"
+    return f"{n:x}.{int(hashes.spans(0, n)):016x}.{sides}.{spans}"
 
 
 def _shared(marks: str, others: str) -> int:
@@ -82,10 +102,28 @@ def _shared(marks: str, others: str) -> int:
     return int(MARKS[agreed - 1]) if agreed else 0
 
 
+def _shared_spans(spans: str, others: str, n: int, m: int) -> float:
+    """About how many short spans two texts of ``n`` and ``m`` code points share, as a share of the longer one's."""
+    own, other = ({s[i : i + 8] for i in range(0, len(s), 8)} for s in (spans, others))
+    if not own or not other:
+        return 0.0
+    # The smallest hashes of both texts together are a fair sample of all their spans.
+    sample = sorted(own | other, key=base64.b64decode)[:KEPT_SPANS] if len(own | other) > KEPT_SPANS else own | other
+    alike = len(own & other & set(sample)) / len(sample)
+    sizes = n - SPAN + 1, m - SPAN + 1
+    return alike * sum(sizes) / (1 + alike) / max(sizes)
+
+
 def likeness(one: str, other: str) -> float:
-    """Share of the longer text that both have in common from the two sides, from 0 to 1; 1 only for equal texts."""
+    """Share of the longer text that both have in common, from 0 to 1; 1 only for equal texts.
+
+    It is what they share from the two sides or, if that is more, by short
+    spans from anywhere, of which an edit changes about ``SPAN``.
+    """
     if one == other:
         return 1.0
-    (n, _, starts, ends), (m, _, other_starts, other_ends) = one.split("."), other.split(".")
+    (n, _, starts, ends, spans), (m, _, other_starts, other_ends, other_spans) = one.split("."), other.split(".")
     shorter, longer = sorted((int(n, 16), int(m, 16)))
-    return min(_shared(starts, other_starts) + _shared(ends, other_ends), shorter, longer - 1) / longer
+    by_sides = _shared(starts, other_starts) + _shared(ends, other_ends)
+    by_spans = _shared_spans(spans, other_spans, shorter, longer) * longer
+    return min(max(by_sides, by_spans), shorter, longer - 1) / longer
