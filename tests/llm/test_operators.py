@@ -126,6 +126,12 @@ def test_rewriting_template_is_detected():
     assert [renderer.add("user", "hi").rewrites, renderer.add("user", "ho").rewrites] == [False, True]
 
 
+def test_late_rewriting_is_detected():
+    # Made-up turns; the template keeps the last 40.
+    renderer = chat_format.IncrementalRenderer(lambda messages: chat_format.marked_template(messages[-40:]))
+    assert [renderer.add("user", f"turn {i}").rewrites for i in range(45)] == [False] * 40 + [True] * 5
+
+
 def test_likeness_of_copies_with_scattered_edits():
     words = [f"{i * 7919 % 10007}th" for i in range(1000)]
     edited = " ".join("edit" if i % 100 == 50 else w for i, w in enumerate(words))

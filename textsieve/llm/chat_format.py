@@ -27,7 +27,7 @@ _CONTROL = re.compile(r"\\|<(?=\||/?s>)|\[(?=/?INST\])")
 _ESCAPES = {"\\": "\\\\", "<": "\\l", "[": "\\b"}
 _ORIGINALS = {escaped: original for original, escaped in _ESCAPES.items()}
 
-# Turns kept as context once a template is seen not to need more.
+# Turns kept as context for templates that only append.
 CONTEXT_TURNS = 16
 
 
@@ -45,6 +45,10 @@ def marked_template(messages: list[Message]) -> str:
     return "".join(f"<|{escape(role)}|>\n{escape(text)}<|end|>\n" for role, text in messages)
 
 
+# Declares that a turn's output depends on no other turn, so old turns need not be rendered again.
+marked_template.append_only = True
+
+
 def read_marked_role(header: str) -> str:
     """The role in what ``marked_template`` puts before a turn's text."""
     return unescape(header[2:-3])
@@ -58,7 +62,12 @@ class Turn(NamedTuple):
 
 
 class IncrementalRenderer:
-    """Renders a conversation turn by turn through a black-box template."""
+    """Renders a conversation turn by turn through a black-box template.
+
+    Old turns are forgotten only if the template has a true attribute
+    ``append_only``; any other may still rewrite them, so it always gets the
+    whole conversation.
+    """
 
     def __init__(self, template: Template):
         self._template, self._messages, self._before = template, [], ""
@@ -78,7 +87,7 @@ class IncrementalRenderer:
         start = len(os.path.commonprefix(probes))
         after = len(probes[0]) - start - 1
         turn = Turn(output[len(before) :], start - len(before), len(output) - after - len(before), False)
-        if len(self._messages) >= 2 * CONTEXT_TURNS:
+        if getattr(self._template, "append_only", False) and len(self._messages) >= 2 * CONTEXT_TURNS:
             self._forget(turn.formatted)
         return turn
 
@@ -98,7 +107,8 @@ def format_conversations(turns: DataFrame, template: Template = marked_template)
     assistant turns, whose text span counts in the loss. Null roles and texts
     are empty; turns with equal numbers follow each other by role and text.
     Rows come sorted within partitions, and each conversation lies in one. It
-    is streamed, so its length does not matter for memory.
+    is streamed, so with an append-only template its length does not matter for
+    memory.
     """
 
     def render(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
