@@ -170,6 +170,15 @@ def test_main_text(spark):
     assert {r["page_id"]: r["text"] for r in found} == {1: "T & t\n\none two", 2: "first story", 3: "second tale", 4: ""}
 
 
+def test_class_words_never_drop_the_article():
+    pages = [
+        '<body class="has-sidebar"><article class="post comment-open"><p>story</p><div class="comments">me too</div></article></body>',
+        '<div class="sidebar-layout"><div class="sidebar">links</div><main id="ad-free"><p>story</p></main></div>',
+        '<body class="has-sidebar"><p>story</p><div class="menu">links</div></body>',
+    ]
+    assert [[b.text for b in html_text.page_blocks(page)] for page in pages] == [["story"]] * 3
+
+
 def test_url_rules(spark):
     seen = [(f"https://{'bad' if i % 2 else 'good'}.example.org/a/{i}", i % 2 == 1) for i in range(200)]
     learned = learn_block_rules(spark.createDataFrame(seen, "url string, unwanted boolean"))

@@ -53,9 +53,7 @@ class Block(NamedTuple):
     text: str
 
 
-def _beside(name: str, attributes: str, in_article: bool) -> bool:
-    if name in ASIDE or (name == "header" and not in_article):
-        return True
+def _named_beside(attributes: str) -> bool:
     words = re.findall(r"[a-z]+", " ".join("".join(m) for m in _NAMED.findall(attributes)).lower())
     return not ASIDE_WORDS.isdisjoint(words)
 
@@ -65,16 +63,22 @@ def page_blocks(page: str | None) -> list[Block]:
 
     Character references are decoded and white space becomes single spaces.
     Unclosed and stray tags are tolerated; a null or empty page has no blocks.
+    Words in a class, id or role never drop the page's body, its main element or
+    articles, nor what holds these. An article within another one is a comment
+    or the like and has no such protection.
     """
-    blocks: list[Block] = []
-    open_elements: list[tuple[str, bool, bool]] = []  # name, beside the main text, in an article
+    blocks: list[tuple[tuple[int, ...], Block]] = []
+    # Name, beside the main text, in an article, and places of the open elements whose class, id or role says beside.
+    open_elements: list[tuple[str, bool, bool, tuple[int, ...]]] = []
+    holders: set[int] = set()  # places of elements that hold main text whatever their class says
     parts: list[str] = []
     at, page = 0, page or ""
-    state = (False, False)
+    outside = (False, False, ())
+    state = outside
 
     def end_block() -> None:
         if text := " ".join(html.unescape("".join(parts)).split()):
-            blocks.append(Block(state[1], text))
+            blocks.append((state[2], Block(state[1], text)))
         parts.clear()
 
     for found in _TOKEN.finditer(page):
@@ -95,16 +99,21 @@ def page_blocks(page: str | None) -> list[Block]:
         elif name not in VOID:
             if name in ("p", "li") and open_elements and open_elements[-1][0] == name:
                 open_elements.pop()
-            beside, inside = open_elements[-1][1:] if open_elements else (False, False)
-            open_elements.append((name, beside or _beside(name, found[4], inside), inside or name in ("article", "main")))
-        now = open_elements[-1][1:] if open_elements else (False, False)
+            beside, inside, marked = open_elements[-1][1:] if open_elements else outside
+            beside = beside or name in ASIDE or (name == "header" and not inside)
+            if name in ("article", "main") and not any(e[0] == "article" for e in open_elements):
+                holders.update(marked)
+            elif name not in ("html", "body") and _named_beside(found[4]):
+                marked = (*marked, found.start())
+            open_elements.append((name, beside, inside or name in ("article", "main"), marked))
+        now = open_elements[-1][1:] if open_elements else outside
         if now != state:
             end_block()
             state = now
     if not state[0]:
         parts.append(page[at:])
     end_block()
-    return blocks
+    return [block for marked, block in blocks if holders.issuperset(marked)]
 
 
 def repeated_runs(streams: list[list[str]], length: int = RUN_WORDS) -> list[np.ndarray]:
