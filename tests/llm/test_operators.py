@@ -170,6 +170,16 @@ def test_main_text(spark):
     assert {r["page_id"]: r["text"] for r in found} == {1: "T & t\n\none two", 2: "first story", 3: "second tale", 4: ""}
 
 
+def test_passages_on_few_pages_of_a_large_host_are_found(spark, monkeypatch):
+    monkeypatch.setattr(html_text, "PAGES_PER_GROUP", 5)
+    notice = " ".join(f"legal{i}" for i in range(20))
+    own = lambda i: " ".join(f"p{i}w{j}" for j in range(20))
+    pages = [(i, f"https://a.example/{i}", f"<p>{own(i)}</p>" + f"<p>{notice} {i // 2}</p>" * (i % 20 < 2)) for i in range(200)]
+    pages = [(i, url, page.replace("legal", f"legal{i // 20}x")) for i, url, page in pages]
+    found = html_text.extract_main_text(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()
+    assert {r["page_id"]: r["repeated_words"] for r in found} == {i: 21 * (i % 20 < 2) for i in range(200)}
+
+
 def test_class_words_never_drop_the_article():
     pages = [
         '<body class="has-sidebar"><article class="post comment-open"><p>story</p><div class="comments">me too</div></article></body>',

@@ -7,12 +7,17 @@ What markup does not tell, repetition does. The words of a host's pages are
 concatenated and their suffixes ordered; long runs that occur on several pages
 are boilerplate unless they lie in a page's article, whose author may well
 repeat a passage. Outside articles only the runs unique to a page are kept.
+
+Pages of large hosts are dealt over groups. Each group orders its own suffixes,
+and sends a hash of each distinct run to where all groups' equal runs meet. What
+other groups have too comes back and counts as repeated.
 """
 
 from __future__ import annotations
 
 import html
 import re
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -23,6 +28,9 @@ from pyspark.sql import functions as F
 # Runs of so many words count as repeated; a power of two.
 RUN_WORDS = 16
 PAGES_PER_GROUP = 500
+# Runs of a host are compared in ranges of their hashes, each about as large as the runs of so many groups.
+GROUPS_PER_RANGE = 8
+HASH_BITS = 56
 MAX_BROADCAST_HOSTS = 100_000
 
 _TOKEN = re.compile(
@@ -116,9 +124,30 @@ def page_blocks(page: str | None) -> list[Block]:
     return [block for marked, block in blocks if holders.issuperset(marked)]
 
 
-def repeated_runs(streams: list[list[str]], length: int = RUN_WORDS) -> list[np.ndarray]:
+def run_hashes(streams: list[list[str]], length: int = RUN_WORDS) -> np.ndarray:
+    """Hash of the run of ``length`` words from each word on, equal in every process.
+
+    Each stream is followed by one more place; there, and where fewer words follow, it is 0.
+    """
+    numbers: dict[str, int] = {}
+    flat = [i for s in streams for i in (*(numbers.setdefault(w, len(numbers)) for w in s), -1)]
+    of_words = np.append(pd.util.hash_array(np.array(list(numbers), object), categorize=False), np.uint64(0)).astype(np.uint64)
+    hashes, width = of_words[np.array(flat, np.int64)], 1
+    while width < length:
+        following = np.append(hashes[width:], np.zeros(min(width, len(hashes)), np.uint64))
+        hashes = (hashes * np.uint64(0x9E3779B97F4A7C15) + following) * np.uint64(0xBF58476D1CE4E5B9)
+        hashes ^= hashes >> np.uint64(31)
+        width *= 2
+    hashes = hashes >> np.uint64(64 - HASH_BITS)
+    left = np.concatenate([np.arange(len(s), -1, -1) for s in streams]) if streams else np.zeros(0)
+    return np.where(left >= length, hashes, np.uint64(0))
+
+
+def repeated_runs(streams: list[list[str]], length: int = RUN_WORDS, elsewhere: np.ndarray | None = None) -> list[np.ndarray]:
     """For each stream of words, which of them lie in a run of ``length`` words that another stream has too.
 
+    Runs whose hashes are in ``elsewhere`` count as well.
+
     Orders all suffixes of the concatenated streams by their first ``length``
     words, doubling the number of words compared in each step.
     """
@@ -137,7 +166,10 @@ def repeated_runs(streams: list[list[str]], length: int = RUN_WORDS) -> list[np.
     heads = np.flatnonzero(np.diff(rank[order], prepend=-1))
     if len(heads):
         first, last = stream[order[heads]], stream[order[np.append(heads[1:], len(order)) - 1]]
-        starts = np.flatnonzero((first != last)[rank])
+        repeated = (first != last)[rank]
+        if elsewhere is not None and len(elsewhere):
+            repeated |= np.isin(run_hashes(streams, length), elsewhere)
+        starts = np.flatnonzero(repeated)
         change = np.zeros(len(rank) + length + 1, np.int64)
         np.add.at(change, starts, 1)
         np.add.at(change, starts + length, -1)
@@ -154,23 +186,65 @@ def host_of(url: Column) -> Column:
     return F.translate(host, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
 
 
-def _extract(pages: pd.DataFrame) -> pd.DataFrame:
-    """Main texts of one group of a host's pages."""
-    parsed = [page_blocks(page) for page in pages["html"]]
-    with_article = [any(b.in_article for b in blocks) for blocks in parsed]
-    parsed = [[b for b in blocks if b.in_article or not article] for blocks, article in zip(parsed, with_article)]
-    streams = [[w for b in blocks for w in b.text.split(" ")] for blocks in parsed]
+def _pack(hashes: np.ndarray) -> bytes:
+    """Ascending hashes as differences, byte by byte, so that their leading zeros compress well."""
+    return np.diff(hashes, prepend=np.uint64(0)).astype("<u8").view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def _unpack(packed: bytes) -> np.ndarray:
+    return np.cumsum(np.ascontiguousarray(np.frombuffer(packed, np.uint8).reshape(8, -1).T).view("<u8").ravel(), dtype=np.uint64)
+
+
+def _parse(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Replaces pages by the blocks of their articles, or by all blocks if there is none."""
+    for pages in batches:
+        parsed = [page_blocks(page) for page in pages.pop("html")]
+        pages["article"] = [any(b.in_article for b in blocks) for blocks in parsed]
+        pages["blocks"] = [[b.text for b in blocks if b.in_article or not a] for blocks, a in zip(parsed, pages["article"])]
+        yield pages
+
+
+def _streams(pages: pd.DataFrame) -> list[list[str]]:
+    return [[w for block in blocks for w in block.split(" ")] for blocks in pages["blocks"]]
+
+
+def _group_runs(pages: pd.DataFrame) -> pd.DataFrame:
+    """Distinct runs of one group of a large host's pages, by range of their hashes."""
+    found = []
+    if len(pages) and (groups := int(pages["groups"].iloc[0])) > 1:
+        hashes = np.unique(run_hashes(_streams(pages)))
+        hashes = hashes[hashes > 0]
+        ranges = -(-groups // GROUPS_PER_RANGE)
+        bounds = np.array([(i << HASH_BITS) // ranges for i in range(ranges + 1)], np.uint64)
+        host, group = pages["host"].iloc[0], pages["group"].iloc[0]
+        parts = np.split(hashes, np.searchsorted(hashes, bounds[1:-1]))
+        found = [(host, group, i, _pack(part)) for i, part in enumerate(parts) if len(part)]
+    return pd.DataFrame(found, columns=["host", "group", "range", "runs"])
+
+
+def _shared_runs(groups: pd.DataFrame) -> pd.DataFrame:
+    """Of one range of a host's runs, those of each group that another group has too."""
+    runs = [_unpack(packed) for packed in groups["runs"]]
+    distinct, counts = np.unique(np.concatenate(runs), return_counts=True)
+    shared = distinct[counts > 1]
+    groups["runs"] = [_pack(np.intersect1d(own, shared, assume_unique=True)) for own in runs]
+    return groups[["host", "group", "runs"]]
+
+
+def _extract(pages: pd.DataFrame, shared: pd.DataFrame) -> pd.DataFrame:
+    """Main texts of one group of a host's pages, given the runs that other groups have too."""
+    streams = _streams(pages)
+    elsewhere = np.concatenate([np.zeros(0, np.uint64), *map(_unpack, shared["runs"])])
     texts, repeated = [], []
-    for blocks, article, words, covered in zip(parsed, with_article, streams, repeated_runs(streams)):
+    for blocks, article, words, covered in zip(pages["blocks"], pages["article"], streams, repeated_runs(streams, elsewhere=elsewhere)):
         kept, at = [], 0
         for block in blocks:
-            n = block.text.count(" ") + 1
-            own = block.text if article else " ".join(w for w, c in zip(words[at : at + n], covered[at : at + n]) if not c)
-            kept.append(own)
+            n = block.count(" ") + 1
+            kept.append(block if article else " ".join(w for w, c in zip(words[at : at + n], covered[at : at + n]) if not c))
             at += n
         texts.append("\n\n".join(filter(None, kept)))
         repeated.append(int(covered.sum()))
-    return pd.DataFrame({"line": pages["line"], "row": pages["row"], "text": texts, "repeated_words": repeated})
+    return pd.DataFrame({"row": pages["row"], "text": texts, "repeated_words": repeated})
 
 
 def extract_main_text(pages: DataFrame, carried: tuple[str, ...] = ("page_id", "url")) -> DataFrame:
@@ -178,9 +252,7 @@ def extract_main_text(pages: DataFrame, carried: tuple[str, ...] = ("page_id", "
 
     ``text`` holds the main text's blocks joined by empty lines; it is empty if
     there is none or the page is null. ``repeated_words`` counts its words that
-    lie in long runs shared with other pages of the host. Hosts with many pages
-    are dealt over groups of about ``PAGES_PER_GROUP``, which is enough to see
-    what such a host repeats.
+    lie in long runs shared with any other page of the host.
     """
     rows = pages.select(
         F.to_json(F.struct(*[pages[c] for c in carried])).alias("row"),
@@ -192,12 +264,14 @@ def extract_main_text(pages: DataFrame, carried: tuple[str, ...] = ("page_id", "
     large = large.where(F.col("count") > PAGES_PER_GROUP).withColumn("groups", F.ceil(F.col("count") / PAGES_PER_GROUP))
     few = large.count() <= MAX_BROADCAST_HOSTS
     dealt = rows.join(F.broadcast(large) if few else large, F.col("host") == F.col("large_host"), "left")
-    group = F.pmod("line", F.coalesce("groups", F.lit(1)))
-    extracted = (
-        dealt.select("row", "line", "host", group.alias("group"), "html")
-        .groupBy("host", "group")
-        .applyInPandas(_extract, "line bigint, row string, text string, repeated_words bigint")
+    groups = F.coalesce("groups", F.lit(1)).cast("int")
+    parsed = dealt.select("row", "host", F.pmod("line", groups).cast("int").alias("group"), groups.alias("groups"), "html").mapInPandas(
+        _parse, "row string, host string, group int, groups int, article boolean, blocks array<string>"
     )
+    by_group = parsed.groupBy("host", "group")
+    runs = by_group.applyInPandas(_group_runs, "host string, group int, range int, runs binary")
+    shared = runs.groupBy("host", "range").applyInPandas(_shared_runs, "host string, group int, runs binary")
+    extracted = by_group.cogroup(shared.groupBy("host", "group")).applyInPandas(_extract, "row string, text string, repeated_words bigint")
     schema = pages.select(*carried).schema
     return extracted.select(F.from_json("row", schema).alias("row"), "text", "repeated_words").select(
         *[F.col("row")[c].alias(c) for c in carried], "text", "repeated_words"
