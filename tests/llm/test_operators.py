@@ -9,7 +9,7 @@ import pytest
 import tiktoken
 from pyspark.sql import functions as F
 
-from textsieve.llm import byte_bpe, chat_format, fingerprints, html_text, near_duplicates, packing, quality_classifier
+from textsieve.llm import byte_bpe, chat_format, fingerprints, html_text, near_duplicates, packing, quality_classifier, url_rules
 from textsieve.llm.neighbours import consecutive, ranges_with_next
 from textsieve.llm.quality_rules import apply_quality_rules
 from textsieve.llm.sharding import assign_shards
@@ -198,3 +198,13 @@ def test_url_rules(spark):
     assert found[urls[0]] == ("www.x.net", "net/es/", "block")
     assert [found[u][2] for u in urls[1:]] == ["block", "allow", "allow", "allow"]
     assert found[None][0] == ""
+
+
+def test_small_bad_hosts_get_rules_among_many_urls(spark, monkeypatch):
+    good = spark.range(40_000).selectExpr("concat('https://good', id % 50, '.example.org/a/', id) url", "false unwanted")
+    bad = spark.range(60).selectExpr("concat('https://bad.example.org/a/', id) url", "true unwanted")
+    learned = learn_block_rules(good.union(bad))
+    urls = spark.createDataFrame([("https://bad.example.org/b",), ("https://good1.example.org/a/1",), (None,)], "url string")
+    for most in (url_rules.MAX_INDEXED_RULES, 0):
+        monkeypatch.setattr(url_rules, "MAX_INDEXED_RULES", most)
+        assert [r["verdict"] for r in judge_urls(urls, [PathRule("net", "/es/", "block")], learned).orderBy(F.desc("url")).collect()] == ["allow", "block", "allow"]

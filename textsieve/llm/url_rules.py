@@ -4,7 +4,8 @@ Given rules name a host and the beginning of a path. Where none fits, learned
 rules decide: frequent combinations of URL tokens that point to unwanted pages,
 mined from labelled URLs by FP-growth and pruned by support and confidence. A
 URL meets a learned rule when it has all its tokens; the rules are found
-through an inverted index from token to rule.
+through an inverted index from token to rule, or by a join on tokens if there
+are many.
 """
 
 from __future__ import annotations
@@ -20,8 +21,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from textsieve.llm.html_text import host_of
+from textsieve.session import ensure_checkpoint_dir
 
 UNWANTED = "=unwanted"
+# Up to this many learned rules are sent to every task.
+MAX_INDEXED_RULES = 20_000
 
 
 class PathRule(NamedTuple):
@@ -45,31 +49,42 @@ def url_tokens(host: Column, path: Column) -> Column:
     return F.array_distinct(F.filter(tokens, lambda token: ~token.rlike(r"^\w+:(\d+(\.\w+)?)?$")))
 
 
-def learn_block_rules(
-    labelled: DataFrame, min_support: float = 0.002, min_confidence: float = 0.6, min_urls: int = 25
-) -> list[tuple[frozenset[str], float]]:
+def learn_block_rules(labelled: DataFrame, min_confidence: float = 0.6, min_urls: int = 25) -> DataFrame:
     """``(tokens, confidence)`` of rules whose URLs are mostly unwanted, from ``labelled(url, unwanted)``.
 
-    Counts cover all labelled URLs, and a rule needs ``min_urls`` of them. A rule is dropped if a shorter one with at
-    least its confidence covers it. The number of rules is bounded by the
-    support, not by the data.
+    Counts cover all labelled URLs, and a rule needs ``min_urls`` unwanted ones
+    however many there are in all, so that small hosts get rules too. A rule is
+    dropped if it has at most the confidence of the rule with one token less.
     """
+    spark = labelled.sparkSession
+    ensure_checkpoint_dir(spark)
     mark = F.when(F.col("unwanted"), F.array(F.lit(UNWANTED))).otherwise(F.array().cast("array<string>"))
     baskets = labelled.select(F.concat(url_tokens(host_of(F.col("url")), path_of(F.col("url"))), mark).alias("items"))
     baskets = baskets.where("size(items) > 0")
     urls = baskets.count()
     if urls < min_urls:
-        return []
-    model = FPGrowth(itemsCol="items", minSupport=max(min_support, min_urls / urls), minConfidence=min_confidence).fit(baskets)
-    found = model.associationRules.where(F.array_contains("consequent", UNWANTED)).select("antecedent", "confidence").collect()
-    kept: list[tuple[frozenset[str], float]] = []
-    for tokens, confidence in sorted(((frozenset(r[0]), r[1]) for r in found), key=lambda r: (len(r[0]), -r[1], sorted(r[0]))):
-        if not any(shorter <= tokens and sure >= confidence for shorter, sure in kept):
-            kept.append((tokens, confidence))
-    return kept
-
-
-def judge_urls(pages: DataFrame, rules: Sequence[PathRule], learned: Sequence[tuple[frozenset[str], float]]) -> DataFrame:
+        return spark.createDataFrame([], "tokens array<string>, confidence double")
+    # Half a URL less, as the share is multiplied by the count again and rounded up.
+    model = FPGrowth(itemsCol="items", minSupport=(min_urls - 0.5) / urls, minConfidence=min_confidence).fit(baskets)
+    found = model.associationRules.where(F.array_contains("consequent", UNWANTED))
+    found = found.select(F.array_sort("antecedent").alias("tokens"), "confidence").checkpoint()
+    shorter = found.select(F.col("tokens").alias("rest"), F.col("confidence").alias("sure"))
+    without_one = found.select("tokens", "confidence", F.explode("tokens").alias("token"))
+    without_one = without_one.select("tokens", "confidence", F.array_remove("tokens", F.col("token")).alias("rest"))
+    covered = without_one.join(shorter, "rest").where("sure >= confidence").select("tokens")
+    return found.join(covered, "tokens", "left_anti").checkpoint()
+
+
+def _fitting_token_sets(token_sets: DataFrame, learned: DataFrame) -> DataFrame:
+    """Distinct ``url_tokens`` that have all tokens of a learned rule; each rule is looked up by its rarest token."""
+    by_token = learned.select("tokens", F.explode("tokens").alias("token"))
+    uses = by_token.groupBy("token").agg(F.count("*").alias("uses"))
+    keyed = by_token.join(uses, "token").groupBy("tokens").agg(F.min(F.struct("uses", "token"))["token"].alias("token"))
+    met = token_sets.distinct().select("url_tokens", F.explode("url_tokens").alias("token")).join(keyed, "token")
+    return met.where(F.size(F.array_except("tokens", "url_tokens")) == 0).select("url_tokens").distinct()
+
+
+def judge_urls(pages: DataFrame, rules: Sequence[PathRule], learned: DataFrame) -> DataFrame:
     """Add ``host``, ``path``, ``rule`` and ``verdict`` to every row with a ``url``, replacing columns of those names.
 
     The longest given rule that fits wins and is named in ``rule``; otherwise a
@@ -77,11 +92,13 @@ def judge_urls(pages: DataFrame, rules: Sequence[PathRule], learned: Sequence[tu
     without ``://``, has an empty host and path.
     """
     carried = [c for c in pages.columns if c not in ("host", "path", "rule", "verdict")]
+    indexed = [row["tokens"] for row in learned.select("tokens").limit(MAX_INDEXED_RULES + 1).collect()]
+    many = len(indexed) > MAX_INDEXED_RULES
     index: dict[str, list[int]] = {}
-    for number, (tokens, _) in enumerate(learned):
+    for number, tokens in enumerate([] if many else indexed):
         for token in tokens:
             index.setdefault(token, []).append(number)
-    needed = [len(tokens) for tokens, _ in learned]
+    needed = [len(tokens) for tokens in ([] if many else indexed)]
 
     @F.pandas_udf("boolean")
     def blocked(urls: Iterator[pd.Series]) -> Iterator[pd.Series]:
@@ -100,7 +117,12 @@ def judge_urls(pages: DataFrame, rules: Sequence[PathRule], learned: Sequence[tu
         )
         for rule in sorted(rules, key=lambda rule: -len(rule.host + rule.path))
     ]
-    by_tokens = F.when(blocked(url_tokens(F.col("host"), F.col("path"))), "block").otherwise("allow")
+    tokens_of_url = url_tokens(F.col("host"), F.col("path"))
+    if many:
+        split = split.withColumn("url_tokens", tokens_of_url)
+        fitting = _fitting_token_sets(split.select("url_tokens"), learned).withColumn("fits", F.lit(True))
+        split = split.join(fitting, "url_tokens", "left")
+    by_tokens = F.when(F.col("fits") if many else blocked(tokens_of_url), "block").otherwise("allow")
     judged = split.withColumn("given", F.coalesce(*given)).withColumn("by_tokens", by_tokens)
     return judged.select(
         *carried, "host", "path", F.col("given.rule").alias("rule"), F.coalesce("given.verdict", "by_tokens").alias("verdict")
