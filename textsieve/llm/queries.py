@@ -1,7 +1,7 @@
 """The operators applied to whole tables of a folder.
 
 Each function takes a session and the folder that holds ``documents.parquet``,
-``pages.parquet``, ``labels.parquet`` and ``conversations.parquet``, runs one
+``pages.parquet``, ``labels.parquet``, ``conversations.parquet`` and ``embeddings.parquet``, runs one
 operator over every row with its production parameters, and returns a compact
 result: ids, decisions, counts and digests instead of the texts.
 """
@@ -20,6 +20,7 @@ from textsieve.llm.byte_bpe import encode_texts
 from textsieve.llm.chat_format import format_conversations, read_marked_role, unescape
 from textsieve.llm.fingerprints import fingerprint, likeness
 from textsieve.llm.html_text import extract_main_text
+from textsieve.llm.inner_product_search import highest_inner_products
 from textsieve.llm.near_duplicates import near_duplicate_groups
 from textsieve.llm.neighbours import consecutive, ranges_with_next
 from textsieve.llm.packing import pack_documents
@@ -27,6 +28,9 @@ from textsieve.llm.quality_classifier import fit_quality_model, score_quality
 from textsieve.llm.quality_rules import apply_quality_rules
 from textsieve.llm.sharding import assign_shards
 from textsieve.llm.url_rules import PathRule, judge_urls, learn_block_rules
+from textsieve.llm.vector_codes import encode_vectors, fit_codebooks
+from textsieve.llm.whitening import fit_whitening, identity_error, whiten_vectors
+from textsieve.session import ensure_checkpoint_dir
 
 URL_RULES = (
     PathRule("com", "/", "allow"),
@@ -201,3 +205,39 @@ def fingerprint_documents(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id bigint, n_chars bigint, edited_sha256 string, fingerprint string, edited_fingerprint string, "
         "near_edited double, near_next double",
     )
+
+
+def compress_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding's code of 16 bytes and what it loses, also summed up for its label."""
+    table = _table(spark, folder, "embeddings")
+    books = fit_codebooks(table, "vec_id", "embedding")
+    numbers = ",".join(str(x) for x in books.ravel())
+    ensure_checkpoint_dir(spark)
+    encoded = encode_vectors(table, books, "embedding", ["vec_id", "label"]).checkpoint()
+    by_label = encoded.groupBy(F.col("label").alias("of")).agg(F.sum("error").alias("label_error")).checkpoint()
+    if by_label.count() <= 100_000:  # a few MB; more labels are joined by a shuffle, which splits frequent ones
+        by_label = F.broadcast(by_label)
+    return encoded.join(by_label, F.col("label").eqNullSafe(F.col("of")), "left").select(
+        "vec_id", "code", "error", "label_error", F.lit(hashlib.sha256(numbers.encode()).hexdigest()).alias("codebooks_sha256")
+    )
+
+
+def whiten_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding along the 8 leading principal components, scaled to unit variance, with figures on the fit."""
+    table = _table(spark, folder, "embeddings")
+    fitted = fit_whitening(table, "embedding", components=8)
+    explained = F.lit([float(x) for x in fitted.explained] if fitted else [0.0])
+    return whiten_vectors(table, "embedding", fitted, "vec_id").select(
+        "vec_id",
+        "component",
+        F.lit(fitted.count if fitted else 0).cast("bigint").alias("n"),
+        "deviation",
+        "whitened",
+        F.element_at(explained, F.col("component")).alias("explained"),
+        F.lit(identity_error(table, "embedding", fitted) if fitted else 0.0).alias("identity_error"),
+    )
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The 10 highest inner products of every hundredth embedding with all others."""
+    return highest_inner_products(_table(spark, folder, "embeddings"), "vec_id", "embedding", F.col("vec_id") % 100 == 0)
