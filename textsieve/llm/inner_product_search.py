@@ -30,7 +30,7 @@ LIMIT = 1 << 27  # inner products of up to 512 components still fit into a long
 BLOCK_ROWS = 65_536
 BLOCK_QUERIES = 65_536
 LIST_ENTRIES = 1 << 20  # read at once
-DEPTHS = (0.25, 0.6, 0.9)  # shares of the lists after which bounds are compared
+DEPTHS = (0.1, 0.3, 0.6, 0.9)  # shares of the lists after which bounds are compared
 
 
 class SortedLists:
@@ -40,8 +40,9 @@ class SortedLists:
         # In order of keys, so that of equal scores the first is the one wanted.
         order = np.argsort(keys, kind="stable")
         self.keys, self.vectors = keys[order], vectors[order]
-        self.rows = self.vectors.argsort(axis=0, kind="stable").T.astype(np.int32)
+        self.rows = self.vectors.argsort(axis=0, kind="stable").T.copy()
         self.values = np.take_along_axis(self.vectors.T, self.rows, axis=1).astype(np.float64)
+        self._searches, self._usual = 0, 0  # where in DEPTHS the last search could stop
 
     def highest(self, query: np.ndarray, k: int, own: int) -> tuple[np.ndarray, np.ndarray]:
         """Keys and scores of the ``k`` highest inner products, ties by smaller key; vectors with the key ``own`` are left out."""
@@ -62,8 +63,10 @@ class SortedLists:
         up, down = np.flatnonzero(query > 0), np.flatnonzero(query < 0)
         worst = np.minimum(weights * self.values[:, 0], weights * self.values[:, -1])
         slack = 1 + 2.0**-48 * float((np.abs(weights) * np.abs(self.values).max(axis=1)).sum())  # for sums beyond 2**53
-        for depth in DEPTHS:
-            read = int(count * depth)
+        # Comparing bounds costs as much as reading, so begin where the last search stopped, at times a step before.
+        self._searches += 1
+        for at in range(max(0, self._usual - (self._searches % 16 == 0)), len(DEPTHS)):
+            read, self._usual = int(count * DEPTHS[at]), at
             # Lists of positive weights are read from their end, the others from their beginning.
             frontier = np.zeros(len(query))
             frontier[up], frontier[down] = self.values[up, count - read], self.values[down, read - 1]
