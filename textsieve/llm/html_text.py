@@ -8,20 +8,26 @@ concatenated and their suffixes ordered; long runs that occur on several pages
 are boilerplate unless they lie in a page's article, whose author may well
 repeat a passage. Outside articles only the runs unique to a page are kept.
 
-Pages of large hosts are dealt over groups. Each group orders its own suffixes,
-and sends a hash of each distinct run to where all groups' equal runs meet. What
-other groups have too comes back and counts as repeated.
+Pages of large hosts are dealt over groups. Each group orders its own suffixes.
+To find what groups share, each first sends one short phrase for each of its
+runs, chosen by the run's words alone, so that equal runs choose the same one;
+neighbouring runs mostly choose the same, too. Only of runs whose phrase another
+group has as well are hashes sent, and what other groups have too comes back and
+counts as repeated.
 """
 
 from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
+from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
+import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -33,9 +39,10 @@ GROUPS_PER_RANGE = 8
 HASH_BITS = 56
 MAX_BROADCAST_HOSTS = 100_000
 
+# No part looks further than the next "<" or quote, or else takes all that it has looked at, so time stays linear.
 _TOKEN = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|title)\b.*?(?:</\1\s*>|\Z)|<[!?][^>]*>"
-    r"|<(/?)([a-zA-Z][^\s/>]*)((?:\"[^\"]*\"|'[^']*'|[^'\">])*)>",
+    r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|title)\b.*?(?:</\1\s*>|\Z)|<[!?][^<>]*>?"
+    r"|<(/?)([a-zA-Z][^\s/<>]*)((?:\"[^\"]*\"|'[^']*'|[^<>])*+)>",
     re.S | re.I,
 )
 _NAMED = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
@@ -47,13 +54,18 @@ BLOCKS = frozenset(
     "th thead tr ul".split()
 )
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-ASIDE = frozenset("aside button datalist dialog footer form head iframe menu nav object select svg".split())
+ASIDE = frozenset("aside button datalist dialog footer head iframe menu nav object select svg".split())
 # Words in a class, id or role that mark something beside the main text.
 ASIDE_WORDS = frozenset(
     "ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments consent cookie cookies disqus "
     "footer menu nav navbar navigation newsletter notice pagination popup promo promotion related share sharing sidebar "
     "social sponsor sponsored subscribe toolbar widget".split()
 )
+# Words that only say how such a thing is laid out or what it lists, and words of names that say what a page has or allows.
+LAYOUT_WORDS = frozenset(
+    "area articles bar bottom box container form left links list posts right section stories thread top wrap wrapper".split()
+)
+STATE_WORDS = frozenset("closed disabled enabled has no off on open with without".split())
 
 
 class Block(NamedTuple):
@@ -61,9 +73,36 @@ class Block(NamedTuple):
     text: str
 
 
-def _named_beside(attributes: str) -> bool:
-    words = re.findall(r"[a-z]+", " ".join("".join(m) for m in _NAMED.findall(attributes)).lower())
-    return not ASIDE_WORDS.isdisjoint(words)
+class _Place(NamedTuple):
+    """Where in the page's tree a piece of text stands."""
+
+    beside: bool = False  # in an element that never holds main text
+    article: int = 0  # number of the outermost article or main element, 0 outside
+    mark: int = -1  # the innermost marked element
+
+
+@dataclass
+class _Mark:
+    """An element whose name or kind suggests that it stands beside the main text."""
+
+    place: _Place
+    certain: bool
+    holds_article: bool = False
+    size: int = 0  # characters in it
+
+
+def _named_beside(attributes: str) -> bool | None:
+    """Whether names say that an element stands beside the main text: True for certain, False for likely, None for no."""
+    likely = None
+    for name in " ".join("".join(m) for m in _NAMED.findall(attributes)).lower().split():
+        words = set(re.findall(r"[a-z]+", name))
+        if words.isdisjoint(ASIDE_WORDS) or not words.isdisjoint(STATE_WORDS):
+            continue
+        if words <= ASIDE_WORDS | LAYOUT_WORDS:
+            return True
+        if not words.isdisjoint(ASIDE_WORDS - {"related"}):  # "related-work" is a usual part of an article
+            likely = False
+    return likely
 
 
 def page_blocks(page: str | None) -> list[Block]:
@@ -71,57 +110,80 @@ def page_blocks(page: str | None) -> list[Block]:
 
     Character references are decoded and white space becomes single spaces.
     Unclosed and stray tags are tolerated; a null or empty page has no blocks.
-    Words in a class, id or role never drop the page's body, its main element or
-    articles, nor what holds these. An article within another one is a comment
-    or the like and has no such protection.
+
+    Forms, and elements whose class, id or role names something beside the main
+    text, are dropped, but never if they hold an article or the main element.
+    Forms, and names that only contain such a word among others, aren't dropped
+    either if they hold most of their article's text, or of a page's without one.
     """
-    blocks: list[tuple[tuple[int, ...], Block]] = []
-    # Name, beside the main text, in an article, and places of the open elements whose class, id or role says beside.
-    open_elements: list[tuple[str, bool, bool, tuple[int, ...]]] = []
-    holders: set[int] = set()  # places of elements that hold main text whatever their class says
+    blocks: list[tuple[_Place, str]] = []
+    marks: list[_Mark] = []
+    open_elements: list[tuple[str, _Place]] = []
+    open_names: Counter[str] = Counter()
     parts: list[str] = []
     at, page = 0, page or ""
-    outside = (False, False, ())
-    state = outside
+    place = outside = _Place()
 
     def end_block() -> None:
         if text := " ".join(html.unescape("".join(parts)).split()):
-            blocks.append((state[2], Block(state[1], text)))
+            blocks.append((place, text))
         parts.clear()
 
+    def close() -> str:
+        name, _ = open_elements.pop()
+        open_names[name] -= 1
+        return name
+
     for found in _TOKEN.finditer(page):
-        if not state[0]:
+        if not place.beside:
             parts.append(page[at : found.start()])
         at, name = found.end(), (found[3] or "").lower()
         if name == "br":
             parts.append(" ")
-        if name not in BLOCKS and not (found[4] and "=" in found[4]) and not (found[2] and any(e[0] == name for e in open_elements)):
-            if name not in ASIDE:
-                continue
+        if name not in BLOCKS and name not in ASIDE and not open_names[name] and "=" not in (found[4] or ""):
+            continue
         if name in BLOCKS:
             end_block()
         if found[2]:
-            depth = next((i for i in reversed(range(len(open_elements))) if open_elements[i][0] == name), None)
-            if depth is not None:
-                del open_elements[depth:]
+            while open_names[name] and close() != name:
+                pass
         elif name not in VOID:
             if name in ("p", "li") and open_elements and open_elements[-1][0] == name:
-                open_elements.pop()
-            beside, inside, marked = open_elements[-1][1:] if open_elements else outside
-            beside = beside or name in ASIDE or (name == "header" and not inside)
-            if name in ("article", "main") and not any(e[0] == "article" for e in open_elements):
-                holders.update(marked)
-            elif name not in ("html", "body") and _named_beside(found[4]):
-                marked = (*marked, found.start())
-            open_elements.append((name, beside, inside or name in ("article", "main"), marked))
-        now = open_elements[-1][1:] if open_elements else outside
-        if now != state:
+                close()
+            beside, article, mark = open_elements[-1][1] if open_elements else outside
+            beside = beside or name in ASIDE or (name == "header" and not article)
+            named = None if name in ("html", "body", "main") else _named_beside(found[4])
+            if name == "main" or (name == "article" and not open_names["article"] and not named):
+                article = article or found.end()
+                if mark >= 0:
+                    marks[mark].holds_article = True
+            elif name == "form" or named is not None:
+                marks.append(_Mark(_Place(beside, article, mark), bool(named)))
+                mark = len(marks) - 1
+            open_elements.append((name, _Place(beside, article, mark)))
+            open_names[name] += 1
+        now = open_elements[-1][1] if open_elements else outside
+        if now != place:
             end_block()
-            state = now
-    if not state[0]:
+            place = now
+    if not place.beside:
         parts.append(page[at:])
     end_block()
-    return [block for marked, block in blocks if holders.issuperset(marked)]
+
+    sizes: Counter[int] = Counter()
+    for where, text in blocks:
+        sizes[where.article] += len(text)
+        if where.mark >= 0:
+            marks[where.mark].size += len(text)
+    for mark in reversed(marks):  # inner elements come after those around them
+        if mark.place.mark >= 0:
+            marks[mark.place.mark].size += mark.size
+            marks[mark.place.mark].holds_article |= mark.holds_article
+    kept = [True]  # the last is for no mark
+    for number, mark in enumerate(marks):
+        fits = mark.holds_article or (not mark.certain and 2 * mark.size > sizes[mark.place.article])
+        kept.insert(number, fits and kept[mark.place.mark])
+    return [Block(where.article > 0, text) for where, text in blocks if kept[where.mark]]
 
 
 def run_hashes(streams: list[list[str]], length: int = RUN_WORDS) -> np.ndarray:
@@ -186,6 +248,17 @@ def host_of(url: Column) -> Column:
     return F.translate(host, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
 
 
+def phrase_hashes(streams: list[list[str]], length: int = RUN_WORDS) -> np.ndarray:
+    """For the run of ``length`` words from each word on, the least hash of its phrases of half as many words; 0 where there is no run."""
+    phrases, runs = run_hashes(streams, length // 2), run_hashes(streams, length)
+    least, width, count = phrases, 1, length - length // 2 + 1
+    while width < count:
+        step = min(width, count - width)
+        least = np.minimum(least, np.append(least[step:], np.zeros(min(step, len(least)), np.uint64)))
+        width += step
+    return np.where(runs > 0, least, np.uint64(0))
+
+
 def _pack(hashes: np.ndarray) -> bytes:
     """Ascending hashes as differences, byte by byte, so that their leading zeros compress well."""
     return np.diff(hashes, prepend=np.uint64(0)).astype("<u8").view(np.uint8).reshape(-1, 8).T.tobytes()
@@ -196,47 +269,72 @@ def _unpack(packed: bytes) -> np.ndarray:
 
 
 def _parse(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Replaces pages by the blocks of their articles, or by all blocks if there is none."""
+    """Replaces pages by the compressed blocks of their articles, or by all blocks if there is none."""
     for pages in batches:
         parsed = [page_blocks(page) for page in pages.pop("html")]
         pages["article"] = [any(b.in_article for b in blocks) for blocks in parsed]
-        pages["blocks"] = [[b.text for b in blocks if b.in_article or not a] for blocks, a in zip(parsed, pages["article"])]
+        texts = ["\n".join(b.text for b in blocks if b.in_article or not a) for blocks, a in zip(parsed, pages["article"])]
+        pages["blocks"] = [zstandard.compress(text.encode("utf-8", "surrogatepass")) for text in texts]
         yield pages
 
 
-def _streams(pages: pd.DataFrame) -> list[list[str]]:
-    return [[w for block in blocks for w in block.split(" ")] for blocks in pages["blocks"]]
+def _blocks(pages: pd.DataFrame) -> list[list[str]]:
+    texts = [zstandard.decompress(packed).decode("utf-8", "surrogatepass") for packed in pages["blocks"]]
+    return [text.split("\n") if text else [] for text in texts]
+
 
+def _streams(pages: list[list[str]]) -> list[list[str]]:
+    return [[w for block in blocks for w in block.split(" ")] for blocks in pages]
 
-def _group_runs(pages: pd.DataFrame) -> pd.DataFrame:
-    """Distinct runs of one group of a large host's pages, by range of their hashes."""
+
+def _by_range(pages: pd.DataFrame, hashes: np.ndarray) -> pd.DataFrame:
+    """A group's distinct hashes, dealt by range to where the host's groups meet."""
     found = []
-    if len(pages) and (groups := int(pages["groups"].iloc[0])) > 1:
-        hashes = np.unique(run_hashes(_streams(pages)))
-        hashes = hashes[hashes > 0]
-        ranges = -(-groups // GROUPS_PER_RANGE)
+    hashes = np.unique(hashes)
+    hashes = hashes[hashes > 0]
+    if len(hashes):
+        ranges = -(-int(pages["groups"].iloc[0]) // GROUPS_PER_RANGE)
         bounds = np.array([(i << HASH_BITS) // ranges for i in range(ranges + 1)], np.uint64)
         host, group = pages["host"].iloc[0], pages["group"].iloc[0]
         parts = np.split(hashes, np.searchsorted(hashes, bounds[1:-1]))
         found = [(host, group, i, _pack(part)) for i, part in enumerate(parts) if len(part)]
-    return pd.DataFrame(found, columns=["host", "group", "range", "runs"])
+    return pd.DataFrame(found, columns=["host", "group", "range", "hashes"])
+
+
+def _group_phrases(pages: pd.DataFrame) -> pd.DataFrame:
+    """The phrases that stand for the runs of one group of a large host's pages."""
+    if not len(pages) or pages["groups"].iloc[0] == 1:
+        return _by_range(pages, np.zeros(0, np.uint64))
+    return _by_range(pages, phrase_hashes(_streams(_blocks(pages))))
+
+
+def _group_runs(pages: pd.DataFrame, shared: pd.DataFrame) -> pd.DataFrame:
+    """The runs of such a group whose phrases other groups have too."""
+    if not len(pages) or not len(shared):
+        return _by_range(pages, np.zeros(0, np.uint64))
+    streams = _streams(_blocks(pages))
+    return _by_range(pages, run_hashes(streams)[np.isin(phrase_hashes(streams), _all_hashes(shared))])
+
+
+def _all_hashes(shared: pd.DataFrame) -> np.ndarray:
+    return np.concatenate([np.zeros(0, np.uint64), *map(_unpack, shared["hashes"])])
 
 
-def _shared_runs(groups: pd.DataFrame) -> pd.DataFrame:
-    """Of one range of a host's runs, those of each group that another group has too."""
-    runs = [_unpack(packed) for packed in groups["runs"]]
-    distinct, counts = np.unique(np.concatenate(runs), return_counts=True)
+def _shared_hashes(groups: pd.DataFrame) -> pd.DataFrame:
+    """Of one range of a host's hashes, those of each group that another group has too."""
+    hashes = [_unpack(packed) for packed in groups["hashes"]]
+    distinct, counts = np.unique(np.concatenate(hashes), return_counts=True)
     shared = distinct[counts > 1]
-    groups["runs"] = [_pack(np.intersect1d(own, shared, assume_unique=True)) for own in runs]
-    return groups[["host", "group", "runs"]]
+    groups["hashes"] = [_pack(np.intersect1d(own, shared, assume_unique=True)) for own in hashes]
+    return groups.loc[[len(h) > 0 for h in groups["hashes"]], ["host", "group", "hashes"]]
 
 
 def _extract(pages: pd.DataFrame, shared: pd.DataFrame) -> pd.DataFrame:
     """Main texts of one group of a host's pages, given the runs that other groups have too."""
-    streams = _streams(pages)
-    elsewhere = np.concatenate([np.zeros(0, np.uint64), *map(_unpack, shared["runs"])])
+    split = _blocks(pages)
+    streams = _streams(split)
     texts, repeated = [], []
-    for blocks, article, words, covered in zip(pages["blocks"], pages["article"], streams, repeated_runs(streams, elsewhere=elsewhere)):
+    for blocks, article, words, covered in zip(split, pages["article"], streams, repeated_runs(streams, elsewhere=_all_hashes(shared))):
         kept, at = [], 0
         for block in blocks:
             n = block.count(" ") + 1
@@ -252,7 +350,9 @@ def extract_main_text(pages: DataFrame, carried: tuple[str, ...] = ("page_id", "
 
     ``text`` holds the main text's blocks joined by empty lines; it is empty if
     there is none or the page is null. ``repeated_words`` counts its words that
-    lie in long runs shared with any other page of the host.
+    lie in long runs shared with any other page of the host. An empty table
+    gives an empty result. Each repeated row gives a row, and counts as another
+    page of its host.
     """
     rows = pages.select(
         F.to_json(F.struct(*[pages[c] for c in carried])).alias("row"),
@@ -266,11 +366,13 @@ def extract_main_text(pages: DataFrame, carried: tuple[str, ...] = ("page_id", "
     dealt = rows.join(F.broadcast(large) if few else large, F.col("host") == F.col("large_host"), "left")
     groups = F.coalesce("groups", F.lit(1)).cast("int")
     parsed = dealt.select("row", "host", F.pmod("line", groups).cast("int").alias("group"), groups.alias("groups"), "html").mapInPandas(
-        _parse, "row string, host string, group int, groups int, article boolean, blocks array<string>"
+        _parse, "row string, host string, group int, groups int, article boolean, blocks binary"
     )
     by_group = parsed.groupBy("host", "group")
-    runs = by_group.applyInPandas(_group_runs, "host string, group int, range int, runs binary")
-    shared = runs.groupBy("host", "range").applyInPandas(_shared_runs, "host string, group int, runs binary")
+    sent, back = "host string, group int, range int, hashes binary", "host string, group int, hashes binary"
+    phrases = by_group.applyInPandas(_group_phrases, sent).groupBy("host", "range").applyInPandas(_shared_hashes, back)
+    runs = by_group.cogroup(phrases.groupBy("host", "group")).applyInPandas(_group_runs, sent)
+    shared = runs.groupBy("host", "range").applyInPandas(_shared_hashes, back)
     extracted = by_group.cogroup(shared.groupBy("host", "group")).applyInPandas(_extract, "row string, text string, repeated_words bigint")
     schema = pages.select(*carried).schema
     return extracted.select(F.from_json("row", schema).alias("row"), "text", "repeated_words").select(
