@@ -92,11 +92,20 @@ def train_on(corpus_df: DataFrame, path: str, trained_from: str | None = None) -
     Columns beside ``text`` and ``label`` are kept in it. ``trained_from``
     describes the state of the sources.
     """
-    spark = corpus_df.sparkSession
     folder = f"{path}/run-{uuid.uuid4()}"
-    hash_split(corpus_df).write.parquet(f"{folder}/split")
-    split = spark.read.parquet(f"{folder}/split")
-    model = fit_model(split.where(F.col("split") == "train"))
+    split = write_split(corpus_df, folder)
+    return save_run(path, folder, fit_model(split.where(F.col("split") == "train")), trained_from)
+
+
+def write_split(corpus_df: DataFrame, folder: str, by: str = "text") -> DataFrame:
+    """Mark each row as training or test row by a column's hash, write the rows into a run's folder, and read them back."""
+    hash_split(corpus_df, by).write.parquet(f"{folder}/split")
+    return corpus_df.sparkSession.read.parquet(f"{folder}/split")
+
+
+def save_run(path: str, folder: str, model: PipelineModel, trained_from: str | None = None) -> TrainingRun:
+    """Save the model fitted on a folder's split, then list the folder as the newest run below ``path``."""
+    spark = SparkSession.active()
     save_model(model, f"{folder}/model")
     runs_table(spark, path).commit(spark.createDataFrame([(folder, trained_from)], "folder string, trained_from string"))
     return _run(spark, folder, model)
