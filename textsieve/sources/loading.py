@@ -19,9 +19,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from textsieve.session import path_exists
+from textsieve.sources.csv_records import read_csv_in_blocks
 from textsieve.sources.specs import DEFAULT_SOURCES, SourceSpec
 
 CORPUS_COLUMNS = ("text", "label")
+LARGE_FILE_BYTES = 128 << 20
 
 STATUS_SCHEMA = T.StructType(
     [
@@ -72,7 +74,9 @@ def read_csv_source(
     """Read a headed CSV with every column as a string.
 
     Quoted fields may span lines and use doubled quotes, which the default CSV
-    options would split into broken rows.
+    options would split into broken rows. Spark reads each such file in one
+    task, so files of over 128 MB are cut into records by many tasks
+    first. That needs UTF-8, and no options but those named here.
     """
     reader = (
         spark.read.option("header", "true")
@@ -83,7 +87,16 @@ def read_csv_source(
     )
     for key, value in options.items():
         reader = reader.option(key, value)
-    return reader.csv(path)
+    whole = reader.csv(path)
+    if multi_line and escape == '"' and encoding.upper() == "UTF-8" and not options and _has_large_file(spark, path):
+        return read_csv_in_blocks(spark, path, whole.columns, {"escape": escape, "multiLine": "true"})
+    return whole
+
+
+def _has_large_file(spark: SparkSession, path: str) -> bool:
+    """Whether a file below ``path`` is too large for one task."""
+    largest = spark.read.format("binaryFile").load(path).agg(F.max("length")).first()[0]
+    return (largest or 0) > LARGE_FILE_BYTES
 
 
 def map_source_columns(df: DataFrame, column_map: Mapping[str, str]) -> DataFrame:
