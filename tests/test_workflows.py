@@ -96,3 +96,17 @@ def test_campaigns_equal_a_search_over_all_items(spark):
             expected.append((week, shared[0], shared, len(members)))
     found = campaigns.weekly_spam_campaigns(spark, root).select("week_start", "campaign", "tokens", "messages").collect()
     assert sorted(tuple(r) for r in found) == sorted(expected) and found
+
+
+def test_a_contributed_text_that_a_source_gains_is_merged_once(spark, tmp_path):
+    root = str(tmp_path)
+    for name in ("mail_archive", "opinion_reviews", "sms_messages", "labelled_mails", "filter_bodies", "contributed_samples"):
+        spark.read.parquet(f"{data_dir('sf0.01')}/{name}.parquet").write.parquet(f"{root}/{name}.parquet")
+    before = contributions.ingest_contributions(spark, root).checkpoint()
+    text = before.where("origin = 'contributed'").first()["text"]
+    gained = spark.read.parquet(f"{root}/filter_bodies.parquet").limit(1).withColumn("body", F.lit(text))
+    gained.write.mode("append").parquet(f"{root}/filter_bodies.parquet")
+    corpus.build_clean_corpus(spark, root)
+    merged = contributions.merged_corpus(spark, root)
+    assert [r["origin"] for r in merged.where(F.col("text") == text).collect()] == ["corpus"]
+    assert merged.count() == merged.select("text").distinct().count() == before.count()

@@ -143,13 +143,18 @@ def evaluation_run(spark: SparkSession, root: str) -> TrainingRun:
     return train_on(corpus_jobs.corpus(spark, root), evaluated, sources)
 
 
-def standard_model(spark: SparkSession, root: str) -> PipelineModel:
-    """Load the saved standard model, training it first if it was never saved."""
+def saved_model_path(spark: SparkSession, root: str) -> str:
+    """Folder of the saved standard model; it is trained first if it was never saved."""
     path = standard_model_path(spark, root)
     runs = runs_table(spark, path)
     if not runs.exists():
-        return train_on(corpus_jobs.corpus(spark, root), path, _current_sources(spark, root)).model
-    return load_model(f"{runs.read().first()['folder']}/model")
+        return train_on(corpus_jobs.corpus(spark, root), path, _current_sources(spark, root)).model_path
+    return f"{runs.read().first()['folder']}/model"
+
+
+def standard_model(spark: SparkSession, root: str) -> PipelineModel:
+    """Load the saved standard model, training it first if it was never saved."""
+    return load_model(saved_model_path(spark, root))
 
 
 def evaluate(run: TrainingRun, scored: DataFrame | None = None) -> DataFrame:

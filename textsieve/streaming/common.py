@@ -32,8 +32,25 @@ def stream_dirs(spark: SparkSession, root: str, job: str) -> tuple[str, str]:
     return f"{base}/checkpoint", f"{base}/sink"
 
 
-def run_available(query: StreamingQuery) -> None:
-    """Wait until a query ends or is stopped, and surface its failure."""
-    query.awaitTermination()
+def processing_trigger(every: str | None) -> dict:
+    """Read the files present and end or, given an interval such as '1 minute', look for new ones until stopped."""
+    return {"processingTime": every} if every else {"availableNow": True}
+
+
+def run_available(*queries: StreamingQuery) -> None:
+    """Wait until all queries have ended or been stopped. If one fails, stop the others and surface its failure."""
+    try:
+        while running := [query for query in queries if query.isActive]:
+            running[0].awaitTermination(1)
+            for query in queries:
+                _raise_failure(query)
+    finally:
+        for query in queries:
+            query.stop()
+    for query in queries:
+        _raise_failure(query)
+
+
+def _raise_failure(query: StreamingQuery) -> None:
     if query.exception() is not None:
         raise RuntimeError(f"streaming query {query.name} failed: {query.exception()}")

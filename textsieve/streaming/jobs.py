@@ -28,7 +28,7 @@ from textsieve.plans.training import standard_model
 from textsieve.session import path_exists
 from textsieve.plans.corpus import CATALOG_DB, build_clean_corpus, corpus_table
 from textsieve.sources.catalog import register_table
-from textsieve.streaming.common import read_table_stream, run_available, stream_dirs
+from textsieve.streaming.common import processing_trigger, read_table_stream, run_available, stream_dirs
 
 SCORE_COLUMNS = ("message_id", "received_at", "margin", "spam_probability", "prediction")
 
@@ -37,11 +37,6 @@ def _columns(df: DataFrame) -> str:
     return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema.fields)
 
 
-def _trigger(every: str | None) -> dict:
-    """Read the files present and end or, given an interval such as '1 minute', look for new ones until stopped."""
-    return {"processingTime": every} if every else {"availableNow": True}
-
-
 def _start_scoring(spark: SparkSession, root: str, job: str, every: str | None) -> tuple[StreamingQuery, DataFrameReader]:
     """Append the scores of every delivered message to the sink of ``job``; also returns a reader with the sink's columns."""
     checkpoint, sink = stream_dirs(spark, root, job)
@@ -70,7 +65,7 @@ def _start_log(rows: DataFrame, checkpoint: str, sink: str, job: str, every: str
         .option("path", sink)
         .outputMode("append")
         .queryName(job.replace("/", "_"))
-        .trigger(**_trigger(every))
+        .trigger(**processing_trigger(every))
         .start()
     )
     return query, rows.sparkSession.read.schema(rows.schema)
@@ -102,8 +97,7 @@ def stream_model_mistakes(spark: SparkSession, root: str, every: str | None = No
         _start_scoring(spark, root, "model_mistakes/scores", every)[0],
         _start_report_log(spark, root, "model_mistakes/reports", every)[0],
     ]
-    for query in queries:
-        run_available(query)
+    run_available(*queries)
     return model_mistakes(spark, root)
 
 
