@@ -6,7 +6,7 @@ import pytest
 
 from tests.conftest import data_dir
 from textsieve.operators.near_copies import near_copy_leaders
-from textsieve.plans import tuning
+from textsieve.plans import training, tuning
 
 
 def made_up_texts():
@@ -51,12 +51,15 @@ def test_groups_equal_a_comparison_of_all_pairs(spark, similarity):
     for row in near_copy_leaders(table, similarity).collect():
         found.setdefault(row["leader"], set()).add(row["text"])
     assert sorted(map(sorted, found.values())) == sorted(map(sorted, expected.values()))
-    assert all(leader in members for leader, members in found.items())
+    assert all(leader == min(members) for leader, members in found.items())
     assert max(map(len, found.values())) > 10
 
 
 def test_near_copies_are_never_split(spark):
-    by_text, by_group = tuning.evaluate_without_leaks(spark, data_dir("sf0.01"), similarity=0.6).collect()
-    assert (by_text["split_by"], by_group["split_by"]) == ("text", "near copies")
-    assert by_text["leaked_rows"] > 0 and by_group["leaked_rows"] == 0
-    assert by_text["train_rows"] + by_text["test_rows"] == by_group["train_rows"] + by_group["test_rows"]
+    plain, grouped = tuning.train_without_leaks(spark, data_dir("sf0.01")).collect()
+    assert (plain["split"], grouped["split"]) == ("plain", "grouped")
+    assert grouped["leaked_rows"] == 0
+    assert plain["train_rows"] + plain["test_rows"] == grouped["train_rows"] + grouped["test_rows"]
+    standard = training.evaluation_run(spark, data_dir("sf0.01"))
+    train, test = ([set(r["text"].split(" ")) for r in part.collect()] for part in (standard.train, standard.test))
+    assert plain["leaked_rows"] == sum(any(10 * len(a & b) >= 7 * len(a | b) for b in train) for a in test)

@@ -11,12 +11,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from textsieve.operators.features import hashing_tf, tokenize, vector_entries
 from textsieve.operators.metrics import accuracy_and_f1, confusion_cells
+from textsieve.session import ensure_checkpoint_dir
 
 # Stands for the row itself among a row's buckets: its counts are those of rows, its weight is the prior's.
 ROW_BUCKET = -1
@@ -61,25 +61,26 @@ def left_out_weights(counts: DataFrame, folds: Sequence[int], smoothings: Sequen
     )
 
 
-def cross_validate(rows: DataFrame, widths: Sequence[int], smoothings: Sequence[float]) -> DataFrame:
-    """``(buckets, smoothing, test_rows, accuracy, weighted_f1)`` over the predictions of all rows together.
+def left_out_margins(rows: DataFrame, widths: Sequence[int], smoothings: Sequence[float]) -> DataFrame:
+    """``(buckets, row, label, margins)``: each row's spam margin under models fitted on the rows of all other folds.
 
     ``rows``: ``row`` (unique), cleaned ``text``, ``label`` 0 or 1, and ``fold``.
-    Each row is predicted by a model fitted on the rows of all other folds.
-    The result is small and already computed.
+    ``margins`` has one value for each smoothing.
     """
-    entries = bucket_entries(rows, widths).persist(StorageLevel.DISK_ONLY)
-    try:
-        of_class = lambda k: F.sum(F.when(F.col("label") == k, F.col("tf")).otherwise(0.0))
-        counts = entries.groupBy(*KEY).agg(F.count(F.lit(1)).alias("df"), of_class(0).alias("tf_0"), of_class(1).alias("tf_1"))
-        folds = sorted(r["fold"] for r in rows.select("fold").distinct().collect())
-        # At most one row for each fold and bucket of each width, however many texts there are.
-        weights = F.broadcast(left_out_weights(counts, folds, smoothings))
-        margins = [F.sum(F.col("tf") * F.col("weights")[i]) for i in range(len(smoothings))]
-        scored = entries.join(weights, list(KEY)).groupBy("buckets", "row", "label").agg(F.array(*margins).alias("margins"))
-        each = F.arrays_zip(F.lit([float(s) for s in smoothings]).alias("smoothing"), F.col("margins").alias("margin"))
-        predicted = scored.select("buckets", "label", F.inline(each)).withColumn("prediction", (F.col("margin") > 0).cast("int"))
-        found = accuracy_and_f1(confusion_cells(predicted, ["buckets", "smoothing"]))
-        return rows.sparkSession.createDataFrame(found.collect(), found.schema)
-    finally:
-        entries.unpersist()
+    ensure_checkpoint_dir(rows.sparkSession)
+    entries = bucket_entries(rows, widths).checkpoint()
+    of_class = lambda k: F.sum(F.when(F.col("label") == k, F.col("tf")).otherwise(0.0))
+    counts = entries.groupBy(*KEY).agg(F.count(F.lit(1)).alias("df"), of_class(0).alias("tf_0"), of_class(1).alias("tf_1"))
+    folds = sorted(r["fold"] for r in rows.select("fold").distinct().collect())
+    # At most one row for each fold and bucket of each width, however many texts there are.
+    weights = F.broadcast(left_out_weights(counts, folds, smoothings))
+    margins = [F.sum(F.col("tf") * F.col("weights")[i]) for i in range(len(smoothings))]
+    return entries.join(weights, list(KEY)).groupBy("buckets", "row", "label").agg(F.array(*margins).alias("margins"))
+
+
+def cross_validate(rows: DataFrame, widths: Sequence[int], smoothings: Sequence[float]) -> DataFrame:
+    """``(buckets, smoothing, test_rows, accuracy, weighted_f1)`` over the left-out predictions of all rows together."""
+    each = F.arrays_zip(F.lit([float(s) for s in smoothings]).alias("smoothing"), F.col("margins").alias("margin"))
+    margins = left_out_margins(rows, widths, smoothings).select("buckets", "label", F.inline(each))
+    predicted = margins.withColumn("prediction", (F.col("margin") > 0).cast("int"))
+    return accuracy_and_f1(confusion_cells(predicted, ["buckets", "smoothing"]))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from textsieve.operators import metrics
 from textsieve.operators.model import fit_model
-from textsieve.operators.near_copies import near_copy_leaders
+from textsieve.operators.near_copies import near_copy_leaders, similar_sets, word_sets
 from textsieve.operators.split import hash_bucket
 from textsieve.operators.tuning import cross_validate
 from textsieve.plans import corpus as corpus_jobs
@@ -44,27 +44,27 @@ def tune_model(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def evaluate_without_leaks(spark: SparkSession, root: str, similarity: float = 0.8) -> DataFrame:
+def train_without_leaks(spark: SparkSession, root: str, similarity: float = 0.7) -> DataFrame:
     """Quality of the spam model if near copies of a text are never split between training and test rows.
 
     Messages made from one template differ in a name or a code, so a split by
     text puts some into training and others into the test, which then looks too
-    good. One row for each way to split: ``text``, the standard one, and
-    ``near copies``, which keeps groups together. ``leaked_rows`` counts the test
-    rows with a near copy among the training rows.
+    good. One row for each split: ``plain`` is the standard one, and ``grouped``
+    puts all near copies where the first of them belongs. ``leaked_rows`` counts
+    the test rows with a near copy among the training rows. The grouped split is
+    saved with its model.
     """
-    standard = evaluation_run(spark, root)
+    plain = evaluation_run(spark, root)
     path = f"{models_root(spark, root)}/without_leaks"
     folder = f"{path}/run-{uuid.uuid4()}"
-    grouped = write_split(standard.split.drop("split").join(near_copy_leaders(standard.corpus, similarity), "text"), folder, by="leader")
-    run = save_run(path, folder, fit_model(grouped.where(F.col("split") == "train")))
+    split = write_split(plain.split.drop("split").join(near_copy_leaders(plain.corpus, similarity), "text"), folder, by="leader")
+    grouped = save_run(path, folder, fit_model(split.where(F.col("split") == "train")))
     rows = []
-    for name, measured in (("text", standard), ("near copies", run)):
-        split = grouped.select("text", "leader").join(measured.split.select("text", "split"), "text")
-        count = lambda part: F.count_if(F.col("split") == part)
-        leaked = split.groupBy("leader").agg(F.when(count("train") > 0, count("test")).alias("leaked")).agg(F.sum("leaked")).first()[0]
-        found = evaluate(measured).first()
-        rows.append((name, found["train_rows"], found["test_rows"], leaked or 0, found["accuracy"], found["weighted_f1"], found["auc"]))
+    for name, run in (("plain", plain), ("grouped", grouped)):
+        test = word_sets(run.test)
+        leaking = similar_sets(test, word_sets(run.train), similarity).select(F.col("a").alias("set")).distinct()
+        rows.append((name, evaluate(run).first(), test.join(leaking, "set").count()))
     return spark.createDataFrame(
-        rows, "split_by string, train_rows bigint, test_rows bigint, leaked_rows bigint, accuracy double, weighted_f1 double, auc double"
+        [(name, r["train_rows"], r["test_rows"], leaked, r["accuracy"], r["weighted_f1"], r["auc"]) for name, r, leaked in rows],
+        "split string, train_rows bigint, test_rows bigint, leaked_rows bigint, accuracy double, weighted_f1 double, auc double",
     )
