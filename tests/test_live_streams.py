@@ -7,7 +7,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.conftest import data_dir
-from textsieve.plans import retraining, training
+from textsieve.functions import message_text
+from textsieve.operators.model import score
+from textsieve.plans import inbound, retraining, training
 from textsieve.streaming import live
 from textsieve.streaming.common import run_available
 
@@ -18,18 +20,66 @@ def test_a_promotion_takes_effect_between_batches(spark, tmp_path):
         spark.read.parquet(f"{source}/{name}.parquet").write.parquet(f"{root}/{name}.parquet")
     messages = spark.read.parquet(f"{source}/inbound_messages.parquet")
     messages.where("message_id % 2 = 0").write.parquet(f"{root}/inbound_messages.parquet")
-    before = live.score_with_active_model(spark, root)
-    (standard,) = [r["model"] for r in before.select("model").distinct().collect()]
-    assert standard == training.saved_model_path(spark, root)
+    deployed = training.evaluation_run(spark, root)
+    other = training.train_on(deployed.corpus.where("length(text) > 40"), f"{root}/other")
 
-    other = training.train_on(training.evaluation_run(spark, root).corpus.where("length(text) > 40"), f"{root}/other")
-    decision = spark.createDataFrame([("candidate", True, other.model_path)], "model string, active boolean, model_path string")
-    retraining.active_model_table(spark, root).commit(decision)
+    def record(active):
+        rows = [("deployed", active == "deployed", deployed.model_path), ("candidate", active == "candidate", other.model_path)]
+        retraining.active_model_table(spark, root).commit(spark.createDataFrame(rows, "model string, active boolean, model_path string"))
+
+    record("deployed")
+    assert {r["model"] for r in live.stream_score_active_model(spark, root).collect()} == {"deployed"}
+    record("candidate")
     messages.where("message_id % 2 = 1").write.mode("append").parquet(f"{root}/inbound_messages.parquet")
-    after = live.score_with_active_model(spark, root)
-    assert after.count() == messages.count()
-    used = after.groupBy("model").agg(F.min(F.col("message_id") % 2), F.max(F.col("message_id") % 2)).collect()
-    assert {tuple(r) for r in used} == {(standard, 0, 0), (other.model_path, 1, 1)}
+    found = live.stream_score_active_model(spark, root)
+    assert found.count() == messages.count()
+    later = F.col("received_at") >= F.lit(live.PROMOTED_AT + " UTC").cast("timestamp")
+    expected = F.when(later & (F.col("message_id") % 2 == 1), "candidate").otherwise("deployed")
+    assert found.where(F.col("model") != expected).count() == 0 and found.where("model = 'candidate'").count() > 0
+    texts = messages.select("message_id", "received_at", message_text("subject", "body").alias("text"))
+    for name, model in (("deployed", deployed.model), ("candidate", other.model)):
+        again = score(model, texts, keep=["message_id", "received_at"]).distinct()
+        assert found.where(F.col("model") == name).select("message_id", "received_at", "margin").distinct().join(
+            again.select("message_id", "received_at", F.col("margin").alias("again")), ["message_id", "received_at"]
+        ).where("abs(margin - again) > 1e-9").count() == 0
+
+
+def test_alarms_equal_a_plain_loop_and_are_corrected_by_late_mail(spark, tmp_path):
+    source, root = data_dir("sf0.01"), str(tmp_path)
+    for name in ("mail_archive", "opinion_reviews", "sms_messages", "labelled_mails", "filter_bodies"):
+        spark.read.parquet(f"{source}/{name}.parquet").write.parquet(f"{root}/{name}.parquet")
+    # Three made-up domains hold all mail, and one sends only what is predicted as spam later on.
+    messages = spark.read.parquet(f"{source}/inbound_messages.parquet")
+    spam = inbound.inbound_scores(spark, source).select("message_id", "prediction")
+    domain = F.when((F.col("message_id") % 3 == 0) | (F.col("prediction") == 1), "a.test").otherwise(F.concat(F.col("message_id") % 3, F.lit(".test")))
+    messages = messages.join(spam, "message_id").withColumn("sender", F.concat(F.lit("x@"), domain)).drop("prediction").checkpoint()
+    messages.where("message_id % 5 > 0").write.parquet(f"{root}/inbound_messages.parquet")
+    live.stream_drift_alarms(spark, root)
+    messages.where("message_id % 5 = 0").write.mode("append").parquet(f"{root}/inbound_messages.parquet")
+    found = {r["domain"]: r for r in live.stream_drift_alarms(spark, root).collect()}
+
+    by_domain = {}
+    for r in inbound.inbound_scores(spark, root).orderBy("received_at", "message_id").collect():
+        by_domain.setdefault(r["sender"][2:], []).append((r["received_at"], r["prediction"]))
+    assert set(found) == set(by_domain)
+    listed = []
+    for name, rows in by_domain.items():
+        first, share, up, down, alarms = [], None, None, None, []
+        for at, x in rows:
+            if share is None:
+                first.append(x)
+                if len(first) == 50:
+                    share, up, down = (sum(first) + 1) / 52, 0.0, 0.0
+                continue
+            up, down = max(0.0, up + x - share - 0.2), max(0.0, down + share - x - 0.2)
+            if up > 8 or down > 8:
+                alarms.append((name, at, "up" if up > 8 else "down"))
+                first, share, up, down = [], None, None, None
+        got = found[name]
+        assert (got["messages"], got["alarms"], got["last_alarm_at"]) == (len(rows), len(alarms), alarms[-1][1] if alarms else None)
+        assert (got["usual_share"], got["up"], got["down"]) == (share, up, down)
+        listed += alarms
+    assert sorted(map(tuple, live.drift_alarms_table(spark, root).read().collect())) == sorted(listed)
 
 
 @pytest.fixture

@@ -1,14 +1,17 @@
-"""Choosing the settings of the spam model, and measuring it without near copies of its training texts."""
+"""Other ways to train the spam model: tuned settings, a test without near copies, and a logistic model."""
 
 from __future__ import annotations
 
 import uuid
 
+from pyspark.ml import PipelineModel
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from textsieve.operators import metrics
-from textsieve.operators.model import fit_model
+from textsieve.operators.model import fit_model, save_model
 from textsieve.operators.near_copies import near_copy_leaders, similar_sets, word_sets
 from textsieve.operators.split import hash_bucket
 from textsieve.operators.tuning import cross_validate
@@ -68,3 +71,32 @@ def train_without_leaks(spark: SparkSession, root: str, similarity: float = 0.7)
         [(name, r["train_rows"], r["test_rows"], leaked, r["accuracy"], r["weighted_f1"], r["auc"]) for name, r, leaked in rows],
         "split string, train_rows bigint, test_rows bigint, leaked_rows bigint, accuracy double, weighted_f1 double, auc double",
     )
+
+
+def train_logistic_model(spark: SparkSession, root: str) -> DataFrame:
+    """A logistic spam model on the standard features beside the standard model, both measured on the test rows.
+
+    Naive Bayes treats words as independent, so its probabilities crowd near 0
+    and 1; ``log_loss`` shows what that costs. The logistic model is saved with
+    its cleaning stages, apart from the standard one.
+    """
+    run = evaluation_run(spark, root)
+    features = PipelineModel(stages=run.model.stages[:-1])
+    train = features.transform(run.train).select(F.col("label").cast("double").alias("label"), "features").persist()
+    # MLlib halves the penalty: 0.005 times the sum of squared weights.
+    fitted = LogisticRegression(regParam=0.01, standardization=False, tol=1e-12, maxIter=1_000).fit(train)
+    train.unpersist()
+    logistic = PipelineModel(stages=[*features.stages, fitted])
+    save_model(logistic, f"{models_root(spark, root)}/logistic/run-{uuid.uuid4()}/model")
+    margin = vector_to_array("rawPrediction")[1].alias("margin")
+    scores = {
+        "logistic": logistic.transform(run.test).select("label", margin).withColumn("prediction", (F.col("margin") > 0).cast("int")),
+        "naive_bayes": run.scored_test(),
+    }
+    against = F.when(F.col("label") == 1, -F.col("margin")).otherwise(F.col("margin"))
+    loss = F.greatest(against, F.lit(0.0)) + F.log1p(F.exp(-F.abs(against)))  # ln(1 + exp(against)) without overflow
+    rows = []
+    for name, scored in scores.items():
+        found = metrics.holdout_metrics(scored).first()
+        rows.append((name, found["accuracy"], found["weighted_f1"], found["auc"], scored.agg(F.avg(loss)).first()[0]))
+    return spark.createDataFrame(rows, "model string, accuracy double, weighted_f1 double, auc double, log_loss double")
