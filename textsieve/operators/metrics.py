@@ -68,6 +68,12 @@ def accuracy_and_f1(cells: DataFrame) -> DataFrame:
     )
 
 
+def log_loss(label: str = "label", margin: str = "margin") -> Column:
+    """Mean of ``ln(1 + exp(-margin))`` for spam and ``ln(1 + exp(margin))`` for ham, without overflow."""
+    against = F.when(F.col(label) == 1, -F.col(margin)).otherwise(F.col(margin))
+    return F.avg(F.greatest(against, F.lit(0.0)) + F.log1p(F.exp(-F.abs(against))))
+
+
 def holdout_metrics(scored: DataFrame, score_col: str = "margin") -> DataFrame:
     """One row: test rows, accuracy, weighted F1 and exact AUC by ``score_col``."""
     base = accuracy_and_f1(confusion_cells(scored))

@@ -47,9 +47,14 @@ def left_out_weights(counts: DataFrame, folds: Sequence[int], smoothings: Sequen
     totals = counts.groupBy("buckets", "bucket").agg(*[F.sum(c).alias(c) for c in COUNTS])
     others = totals.withColumn("fold", F.explode(F.lit(list(folds)))).join(own, list(KEY), "left")
     others = others.select(*KEY, *[(F.col(c) - F.coalesce(f"own_{c}", F.lit(0))).alias(c) for c in COUNTS])
-    rows = others.where(F.col("bucket") == ROW_BUCKET)
+    return model_weights(others, smoothings)
+
+
+def model_weights(counts: DataFrame, smoothings: Sequence[float]) -> DataFrame:
+    """``(buckets, fold, bucket, weights)``: what a term adds to the spam margin under the model trained on each fold's ``counts``."""
+    rows = counts.where(F.col("bucket") == ROW_BUCKET)
     size = F.broadcast(rows.select("buckets", "fold", F.col("df").alias("n")))  # one row for each width and fold
-    terms = others.where(F.col("bucket") != ROW_BUCKET).join(size, ["buckets", "fold"])
+    terms = counts.where(F.col("bucket") != ROW_BUCKET).join(size, ["buckets", "fold"])
     terms = terms.withColumn("idf", F.log((F.col("n") + 1) / (F.col("df") + 1)))
     terms = terms.select(*KEY, "idf", *[(F.col("idf") * F.col(f"tf_{k}")).alias(f"sum_{k}") for k in (0, 1)])
     classes = terms.groupBy("buckets", "fold").agg(F.sum("sum_0").alias("all_0"), F.sum("sum_1").alias("all_1"))

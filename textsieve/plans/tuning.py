@@ -93,10 +93,8 @@ def train_logistic_model(spark: SparkSession, root: str) -> DataFrame:
         "logistic": logistic.transform(run.test).select("label", margin).withColumn("prediction", (F.col("margin") > 0).cast("int")),
         "naive_bayes": run.scored_test(),
     }
-    against = F.when(F.col("label") == 1, -F.col("margin")).otherwise(F.col("margin"))
-    loss = F.greatest(against, F.lit(0.0)) + F.log1p(F.exp(-F.abs(against)))  # ln(1 + exp(against)) without overflow
     rows = []
     for name, scored in scores.items():
         found = metrics.holdout_metrics(scored).first()
-        rows.append((name, found["accuracy"], found["weighted_f1"], found["auc"], scored.agg(F.avg(loss)).first()[0]))
+        rows.append((name, found["accuracy"], found["weighted_f1"], found["auc"], scored.agg(metrics.log_loss()).first()[0]))
     return spark.createDataFrame(rows, "model string, accuracy double, weighted_f1 double, auc double, log_loss double")
