@@ -75,7 +75,7 @@ def models_root(spark: SparkSession, root: str) -> str:
 
 
 def standard_model_path(spark: SparkSession, root: str) -> str:
-    return f"{models_root(spark, root)}/spam_classifier_v1"
+    return f"{models_root(spark, root)}/standard"
 
 
 def runs_table(spark: SparkSession, path: str) -> VersionedTable:
