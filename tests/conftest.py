@@ -10,6 +10,13 @@ def data_dir(scale: str = "sf0.01") -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
 
 
+def shuffled_mb(spark: SparkSession) -> float:
+    """MB of shuffled data that the session has on its disks now."""
+    folders = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirs()
+    files = [os.path.join(at, f) for folder in folders for at, _, names in os.walk(str(folder)) for f in names if f.startswith("shuffle_")]
+    return sum(os.path.getsize(f) for f in files if os.path.exists(f)) / 1e6
+
+
 @pytest.fixture(scope="session")
 def spark():
     scratch = tempfile.mkdtemp(prefix="textsieve-tests-")

@@ -4,8 +4,9 @@ import random
 
 import pytest
 
-from tests.conftest import data_dir
-from textsieve.operators.near_copies import near_copy_leaders
+from tests.conftest import data_dir, shuffled_mb
+from textsieve.operators import near_copies
+from textsieve.operators.near_copies import closest_sets, near_copy_leaders, word_sets
 from textsieve.plans import training, tuning
 
 
@@ -28,8 +29,42 @@ def made_up_texts():
     return texts + [" ".join(word() for _ in range(dice.randrange(1, 12))) for _ in range(200)]
 
 
+def texts_of_common_words(count, start):
+    """Texts that all share words, but hardly ever most of them."""
+    dice = random.Random(start)
+    return [(i, " ".join(f"w{k}" for k in dice.sample(range(40), 12))) for i in range(start, start + count)]
+
+
+def test_common_words_store_no_pairs(spark):
+    schema = "id bigint, text string"
+    asked = word_sets(spark.createDataFrame(texts_of_common_words(1500, 0), schema))
+    rows = texts_of_common_words(1500, 5000)
+    known = word_sets(spark.createDataFrame(rows, schema)).selectExpr("*", "2 AS members")
+    before = shuffled_mb(spark)
+    found = {r["set"]: r for r in closest_sets(asked, known, 0.7).collect()}
+    assert shuffled_mb(spark) - before < 10
+    expected = {}
+    for row in asked.select("set", "text").collect():
+        own = set(row["text"].split(" "))
+        near = [(-len(own & other) / len(own | other), i) for i, other in ((i, set(t.split(" "))) for i, t in rows)]
+        near = [pair for pair in near if -pair[0] >= 0.7 - 1e-9]
+        if near:
+            expected[row["set"]] = (-min(near)[0], min(near)[1], 2 * len(near))
+    assert {s: (r["similarity"], r["closest"], r["matches"]) for s, r in found.items()} == expected
+    assert expected
+
+
+def test_groups_of_common_words_store_no_pairs(spark):
+    before = shuffled_mb(spark)
+    leaders = near_copy_leaders(spark.createDataFrame(texts_of_common_words(3000, 0), "id bigint, text string")).collect()
+    assert shuffled_mb(spark) - before < 20
+    assert len(leaders) == 3000
+
+
+@pytest.mark.parametrize("block_words", [near_copies.BLOCK_WORDS, 300])
 @pytest.mark.parametrize("similarity", [0.6, 0.8])
-def test_groups_equal_a_comparison_of_all_pairs(spark, similarity):
+def test_groups_equal_a_comparison_of_all_pairs(spark, monkeypatch, similarity, block_words):
+    monkeypatch.setattr(near_copies, "BLOCK_WORDS", block_words)
     texts = sorted(set(made_up_texts()))
     sets = [set(t.split(" ")) for t in texts]
     group = list(range(len(texts)))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from textsieve.operators import metrics
 from textsieve.operators.model import fit_model, save_model
-from textsieve.operators.near_copies import near_copy_leaders, similar_sets, word_sets
+from textsieve.operators.near_copies import closest_sets, near_copy_leaders, word_sets
 from textsieve.operators.split import hash_bucket
 from textsieve.operators.tuning import cross_validate
 from textsieve.plans import corpus as corpus_jobs
@@ -65,8 +65,8 @@ def train_without_leaks(spark: SparkSession, root: str, similarity: float = 0.7)
     rows = []
     for name, run in (("plain", plain), ("grouped", grouped)):
         test = word_sets(run.test)
-        leaking = similar_sets(test, word_sets(run.train), similarity).select(F.col("a").alias("set")).distinct()
-        rows.append((name, evaluate(run).first(), test.join(leaking, "set").count()))
+        train = word_sets(run.train).withColumn("id", F.lit(0)).withColumn("members", F.lit(1))
+        rows.append((name, evaluate(run).first(), test.join(closest_sets(test, train, similarity), "set").count()))
     return spark.createDataFrame(
         [(name, r["train_rows"], r["test_rows"], leaked, r["accuracy"], r["weighted_f1"], r["auc"]) for name, r, leaked in rows],
         "split string, train_rows bigint, test_rows bigint, leaked_rows bigint, accuracy double, weighted_f1 double, auc double",
