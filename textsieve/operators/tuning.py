@@ -9,8 +9,11 @@ same counts, and all hash widths are counted in the same pass.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,6 +25,9 @@ from textsieve.session import ensure_checkpoint_dir
 ROW_BUCKET = -1
 COUNTS = ("df", "tf_0", "tf_1")
 KEY = ("buckets", "fold", "bucket")
+# Models and test texts that meet in one task.
+MODELS_PER_TASK = 100
+TEXTS_PER_TASK = 50_000
 
 
 def bucket_entries(rows: DataFrame, widths: Sequence[int]) -> DataFrame:
@@ -66,6 +72,49 @@ def model_weights(counts: DataFrame, smoothings: Sequence[float]) -> DataFrame:
     )
 
 
+def measure_models(tests: DataFrame, weights: DataFrame, num_buckets: int) -> DataFrame:
+    """``(fold, test_rows, accuracy, weighted_f1, log_loss)`` of many models over the same ``tests(text, label)``.
+
+    ``weights``: ``fold`` (the model's number from -1), ``bucket`` and ``weight``, as of ``model_weights``. Margins
+    are summed up where they are computed, so that no row for each text and model is ever stored.
+    """
+    parts = math.ceil(tests.count() / TEXTS_PER_TASK)
+    vector = F.unwrap_udt(F.col("hashed"))
+    hashed = hashing_tf(output_col="hashed", num_buckets=num_buckets).transform(tokenize(tests)).select(
+        F.pmod(F.xxhash64("text"), F.lit(parts or 1)).cast("int").alias("part"),
+        F.col("label").cast("int").alias("label"),
+        F.concat(vector["indices"], F.array(F.lit(num_buckets))).alias("terms"),  # the last stands for the row itself
+        F.concat(vector["values"], F.array(F.lit(1.0))).alias("tf"),
+    )
+    term = F.when(F.col("bucket") == ROW_BUCKET, num_buckets).otherwise(F.col("bucket")).alias("term")
+    weights = weights.select(F.floor((F.col("fold") + 1) / MODELS_PER_TASK).cast("int").alias("models"), "fold", term, "weight")
+    blocks = weights.where(F.col("term") == num_buckets).select("models").distinct().collect()
+    blocks = F.array([F.lit(r["models"]) for r in blocks])
+    hashed = hashed.withColumn("models", F.explode(blocks)).groupBy("part", "models")
+    weights = weights.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(max(parts, 1) - 1)))).groupBy("part", "models")
+
+    def measure(texts: pa.Table, models: pa.Table) -> pa.Table:
+        folds, model = np.unique(models["fold"].to_numpy(), return_inverse=True)
+        weight = np.zeros((num_buckets + 1, len(folds)))
+        weight[models["term"].to_numpy(), model] = models["weight"].to_numpy()
+        sums = np.zeros((5, len(folds)))
+        for batch in texts.to_batches(max_chunksize=500):
+            spam = batch["label"].to_numpy()[:, None] == 1
+            each = weight[batch["terms"].flatten().to_numpy()] * batch["tf"].flatten().to_numpy()[:, None]
+            lengths = batch["terms"].value_lengths().to_numpy()
+            margin = np.add.reduceat(each, np.cumsum(lengths) - lengths)
+            found = margin > 0
+            cells = [~spam & ~found, ~spam & found, spam & ~found, spam & found, np.logaddexp(0, np.where(spam, -margin, margin))]
+            sums += [cell.sum(axis=0) for cell in cells]
+        return pa.table({"fold": folds.astype(np.int32), **dict(zip(("tn", "fp", "fn", "tp", "loss"), sums))})
+
+    cells = ("tn", "fp", "fn", "tp")
+    found = hashed.cogroup(weights).applyInArrow(measure, "fold int, tn double, fp double, fn double, tp double, loss double")
+    found = found.groupBy("fold").agg(*[F.sum(c).cast("bigint").alias(c) for c in cells], F.sum("loss").alias("loss"))
+    found = found.withColumn("n", sum((F.col(c) for c in cells[1:]), F.col(cells[0]))).where("n > 0")
+    return accuracy_and_f1(found.withColumn("log_loss", F.col("loss") / F.col("n")).drop("loss"))
+
+
 def left_out_margins(rows: DataFrame, widths: Sequence[int], smoothings: Sequence[float]) -> DataFrame:
     """``(buckets, row, label, margins)``: each row's spam margin under models fitted on the rows of all other folds.
 

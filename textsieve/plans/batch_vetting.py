@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from textsieve.operators.features import NUM_BUCKETS
-from textsieve.operators.metrics import accuracy_and_f1, confusion_cells, log_loss
-from textsieve.operators.tuning import COUNTS, KEY, bucket_entries, model_weights
+from textsieve.operators.tuning import COUNTS, KEY, bucket_entries, model_weights, measure_models
 from textsieve.plans.contributions import classify_contributions
 from textsieve.plans.training import evaluation_run
 from textsieve.session import ensure_checkpoint_dir
@@ -46,7 +45,7 @@ def vet_contribution_batches(spark: SparkSession, root: str) -> DataFrame:
         F.sum(F.when(~new, -tf).when(F.col("label") == 0, tf).otherwise(0.0)).alias("tf_0"),
         F.sum(F.when(F.col("label") == 1, tf).otherwise(0.0)).alias("tf_1"),
     )
-    entries = bucket_entries(run.split.select(F.md5("text").alias("row"), "text", "label", F.col("split").alias("fold")), [NUM_BUCKETS]).checkpoint()
+    entries = bucket_entries(run.split.select(F.lit(None).alias("row"), "text", "label", F.col("split").alias("fold")), [NUM_BUCKETS])
     trained = F.col("fold") == "train"
     base = entries.groupBy("buckets", "bucket").agg(  # terms of test rows only have zeros
         F.count_if(trained).alias("df"), *[F.sum(F.when(trained & (F.col("label") == k), tf).otherwise(0.0)).alias(f"tf_{k}") for k in (0, 1)]
@@ -55,10 +54,7 @@ def vet_contribution_batches(spark: SparkSession, root: str) -> DataFrame:
     counts = base.select("buckets", models, "bucket", *COUNTS).union(changes.select(*KEY, *COUNTS)).groupBy(*KEY)
     weights = model_weights(counts.agg(*[F.sum(c).alias(c) for c in COUNTS]).checkpoint(), [1.0])
 
-    tested = entries.where("fold = 'test'").drop("fold").join(weights, ["buckets", "bucket"])
-    scored = tested.groupBy("fold", "row", "label").agg(F.sum(tf * F.col("weights")[0]).alias("margin"))
-    scored = scored.withColumn("prediction", (F.col("margin") > 0).cast("int")).checkpoint()
-    quality = accuracy_and_f1(confusion_cells(scored, ["fold"])).join(scored.groupBy("fold").agg(log_loss().alias("log_loss")), "fold")
+    quality = measure_models(run.test, weights.select("fold", "bucket", F.col("weights")[0].alias("weight")), NUM_BUCKETS).checkpoint()
     standard = quality.where(F.col("fold") == NO_BATCH).first()
     figures = [F.lit(standard[c] if standard else None).cast("double").alias(f"base_{c}") for c in ("log_loss", "weighted_f1")]
     return batches.join(used, "fold", "left").join(quality, "fold", "left").select(
