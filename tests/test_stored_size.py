@@ -5,7 +5,9 @@ import random
 import numpy as np
 import pytest
 
+from tests.conftest import data_dir
 from textsieve.operators import tuning
+from textsieve.plans import explanations
 
 
 def made_up_texts(count, words=60):
@@ -13,6 +15,13 @@ def made_up_texts(count, words=60):
     return [" ".join(f"word{dice.randrange(3000)}" for _ in range(words)) for _ in range(count)]
 
 
+def test_explanations_are_ranked_in_small_tasks(spark, monkeypatch):
+    monkeypatch.setattr(explanations, "MESSAGES_PER_TASK", 10)
+    found = explanations.explain_predictions(spark, data_dir("sf0.001"))
+    deliveries = spark.read.parquet(f"{data_dir('sf0.001')}/inbound_messages.parquet").count()
+    assert found.rdd.getNumPartitions() >= deliveries / 10
+
+
 @pytest.mark.parametrize("per_task", [(100, 50_000), (7, 90)])
 def test_many_models_store_no_row_for_each_text(spark, monkeypatch, per_task):
     monkeypatch.setattr(tuning, "MODELS_PER_TASK", per_task[0])

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -12,6 +14,8 @@ from textsieve.plans import corpus as corpus_jobs
 from textsieve.plans.training import standard_model
 from textsieve.sources.loading import read_table
 
+MESSAGES_PER_TASK = 10_000
+
 # Words that speak for each kind of attack. A text belongs to the kind with most of its words in it.
 THREAT_WORDS = {
     "account_phishing": "account verify password login suspended confirm security update unauthorized expire",
@@ -42,6 +46,8 @@ def explain_predictions(spark: SparkSession, root: str, k: int = 5) -> DataFrame
     rows = with_message_text(read_table(spark, root, "inbound_messages").select(*FIRST_DELIVERY_COLUMNS))
     kept = ["received_at", "sender", "subject", "margin", "prediction", "filtered_tokens"]
     scored = score(model, rows, keep=["message_id", "received_at", "sender", "subject", "filtered_tokens"])
+    # Words are ranked where a message is, so the number of tasks follows that of messages.
+    scored = scored.repartition(math.ceil(rows.count() / MESSAGES_PER_TASK) or 1, "message_id")
     first = scored.groupBy("message_id").agg(F.min(F.struct(*kept)).alias("first"))
     tokens = first.select("message_id", "first.prediction", F.explode("first.filtered_tokens").alias("token"))
     counted = token_buckets(tokens.groupBy("message_id", "prediction", "token").agg(F.count("*").alias("n")))
