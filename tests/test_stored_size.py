@@ -1,12 +1,15 @@
 """Jobs store and shuffle little beside their input, whatever the number of terms or models."""
 
+import os
 import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tests.conftest import data_dir
 from textsieve.operators import tuning
+from textsieve.operators.features import hashed_term_counts, in_small_parts, tokenize
 from textsieve.plans import explanations
 
 
@@ -15,6 +18,15 @@ def made_up_texts(count, words=60):
     return [" ".join(f"word{dice.randrange(3000)}" for _ in range(words)) for _ in range(count)]
 
 
+def test_files_hold_each_text_once(spark, tmp_path):
+    texts = made_up_texts(6000)
+    table = spark.createDataFrame([(t,) for t in texts], "text string").coalesce(1)
+    hashed_term_counts(tokenize(in_small_parts(table))).write.parquet(str(tmp_path / "terms"))
+    size = sum(os.path.getsize(tmp_path / "terms" / f) for f in os.listdir(tmp_path / "terms"))
+    assert size < 2 * sum(map(len, texts))
+    assert spark.read.parquet(str(tmp_path / "terms")).agg(F.sum("tf")).first()[0] == 60 * len(texts)
+
+
 def test_explanations_are_ranked_in_small_tasks(spark, monkeypatch):
     monkeypatch.setattr(explanations, "MESSAGES_PER_TASK", 10)
     found = explanations.explain_predictions(spark, data_dir("sf0.001"))
