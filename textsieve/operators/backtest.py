@@ -97,9 +97,9 @@ def weekly_models(
     base = corpus.agg(
         F.count(F.lit(1)).alias("n"), F.count_if(F.col("label") == 0).alias("n_0"), F.count_if(F.col("label") == 1).alias("n_1")
     ).first()
-    change_counts = hashed_term_counts(tokenize(changes.select("text").distinct()), num_buckets=num_buckets)
+    # A text's terms are counted beside its changes, since joining them by text would repeat each text for every term.
     delta_buckets = (
-        changes.join(change_counts, "text")
+        hashed_term_counts(tokenize(changes), keep=("week", "d_rows", "d_0", "d_1"), num_buckets=num_buckets)
         .groupBy("week", "bucket")
         .agg(
             F.sum("d_rows").alias("df"),
@@ -183,6 +183,6 @@ def score_weekly(tests: DataFrame, buckets: DataFrame, classes: DataFrame, num_b
         F.sum(F.col("tf") * F.col("w")).alias("s")
     )
     priors = classes.select("week_start", (F.col("log_prior_1") - F.col("log_prior_0")).alias("p"))
-    scored = tests.join(sums, ["week_start", "message_id"], "left").join(F.broadcast(priors), "week_start")
+    scored = tests.drop("text").join(sums, ["week_start", "message_id"], "left").join(F.broadcast(priors), "week_start")
     margin = F.col("p") + F.coalesce(F.col("s"), F.lit(0.0))
     return scored.select("week_start", "message_id", "label", margin.alias("margin"), (margin > 0).cast("int").alias("prediction"))
