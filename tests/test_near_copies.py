@@ -61,6 +61,15 @@ def test_groups_of_common_words_store_no_pairs(spark):
     assert len(leaders) == 3000
 
 
+def test_groups_shuffle_less_than_the_texts(spark):
+    dice = random.Random(8)
+    texts = [" ".join(f"word{k}" for k in dice.sample(range(2000), 40)) for _ in range(10_000)]
+    table = spark.createDataFrame([(t,) for t in texts], "text string")
+    before = shuffled_mb(spark)
+    assert near_copy_leaders(table).where("leader = text").count() == len(texts)
+    assert shuffled_mb(spark) - before < sum(map(len, texts)) / 1e6
+
+
 @pytest.mark.parametrize("block_words", [near_copies.BLOCK_WORDS, 300])
 @pytest.mark.parametrize("similarity", [0.6, 0.8])
 def test_groups_equal_a_comparison_of_all_pairs(spark, monkeypatch, similarity, block_words):

@@ -60,7 +60,7 @@ def train_without_leaks(spark: SparkSession, root: str, similarity: float = 0.7)
     plain = evaluation_run(spark, root)
     path = f"{models_root(spark, root)}/without_leaks"
     folder = f"{path}/run-{uuid.uuid4()}"
-    split = write_split(plain.split.drop("split").join(near_copy_leaders(plain.corpus, similarity), "text"), folder, by="leader")
+    split = write_split(near_copy_leaders(plain.corpus, similarity), folder, by="leader")
     grouped = save_run(path, folder, fit_model(split.where(F.col("split") == "train")))
     rows = []
     for name, run in (("plain", plain), ("grouped", grouped)):
