@@ -1,6 +1,7 @@
 """Trust in reporters equals a plain computation, and beats the majority of unreliable reporters."""
 
 import math
+import os
 import random
 
 import pytest
@@ -53,3 +54,14 @@ def test_trust_equals_a_plain_loop_and_beats_the_majority(spark):
     assert likely == pytest.approx(q, abs=1e-6)
     right = sum((likely[i] > 0.5) == bool(really[i]) for i in really)
     assert right > sum((2 * sum(v.values()) > len(v)) == bool(really[i]) for i, (_, v) in by_item.items()) + 20
+
+
+def test_rounds_write_nothing(spark):
+    # Made-up reporters who are right in most cases.
+    dice = random.Random(3)
+    rows = [(item, voter, (item % 3 == 0) == (dice.random() < 0.9), None) for item in range(100) for voter in ("model", "one", "two", "three")]
+    folder = spark.sparkContext.getCheckpointDir().removeprefix("file:")
+    before = len(os.listdir(folder))
+    voters, items = voter_trust(spark.createDataFrame(rows, "item int, voter string, spam boolean, truth int"), "model")
+    assert (voters.count(), items.count()) == (4, 100)
+    assert len(os.listdir(folder)) - before <= 2

@@ -7,13 +7,17 @@ often each voter is right, and from that, in turn, each item's probability.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
-from pyspark.sql import DataFrame, Window
+import numpy as np
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from textsieve.session import ensure_checkpoint_dir
 
 CHANGE = 1e-9  # of any item's probability, at which the rounds end
+FEW_VOTERS = 100_000
 BROADCAST_VOTERS = 1_000_000
 
 
@@ -26,6 +30,80 @@ def voter_trust(votes: DataFrame, everyone: str) -> tuple[DataFrame, DataFrame]:
     votes of five, so that few votes prove little.
     """
     ensure_checkpoint_dir(votes.sparkSession)
+    voters = votes.select("voter").distinct().where("voter is not null")
+    if voters.count() <= FEW_VOTERS:
+        return _trust_in_few(votes, sorted(row["voter"] for row in voters.collect()), everyone)
+    return _trust_in_many(votes, everyone)
+
+
+def _trust_in_few(votes: DataFrame, voters: list[str], everyone: str) -> tuple[DataFrame, DataFrame]:
+    """``voter_trust`` with what each voter's votes say sent to all tasks, so that a round is one short stage.
+
+    Items stay where they are; two sums for each voter come back. A vote is twice
+    its voter's number, plus one if it says spam.
+    """
+    spark = votes.sparkSession
+    numbers = F.broadcast(spark.createDataFrame([(name, i) for i, name in enumerate(voters)], "voter string, number int"))
+    vote = F.col("number") * 2 + F.col("spam").cast("int")
+    items = votes.join(numbers, "voter").groupBy("item").agg(F.max("truth").cast("double").alias("truth"), F.collect_list(vote).alias("votes"))
+
+    def pack(rows: Iterator[Row]) -> Iterator[tuple[list, np.ndarray, np.ndarray, np.ndarray]]:
+        """A partition's items, their truth, how many votes each has, and all the votes."""
+        if rows := list(rows):
+            truth = np.array([row["truth"] for row in rows], np.float64)
+            yield [row["item"] for row in rows], truth, np.array([len(row["votes"]) for row in rows]), np.concatenate([row["votes"] for row in rows])
+
+    packed = items.rdd.mapPartitions(pack).persist(StorageLevel.MEMORY_AND_DISK)
+
+    def chances(part: tuple, says: tuple[float, np.ndarray] | None) -> np.ndarray:
+        """Each item's probability of being spam if its votes add ``says`` to the log odds, at first its share of spam votes."""
+        _, truth, sizes, given = part
+        starts = np.cumsum(sizes) - sizes
+        if says is None:
+            q = np.add.reduceat(given % 2, starts) / sizes
+        else:
+            q = 1 / (1 + np.exp(-(np.add.reduceat(says[1][given], starts) + says[0])))
+        return np.where(np.isnan(truth), q, truth)
+
+    def add_up(now: tuple[float, np.ndarray] | None, before: tuple[float, np.ndarray] | None) -> tuple[np.ndarray, np.ndarray, float]:
+        """How often each vote was given, the sum of its items' chances, and the largest change of a chance."""
+
+        def add(part: tuple) -> tuple[np.ndarray, np.ndarray, np.ndarray, float]:
+            _, _, sizes, given = part
+            q = chances(part, now)
+            times = np.bincount(given)
+            found = np.flatnonzero(times)
+            return found, times[found], np.bincount(given, np.repeat(q, sizes))[found], np.abs(q - chances(part, before)).max()
+
+        times, spam, change = np.zeros(2 * len(voters)), np.zeros(2 * len(voters)), 0.0
+        for found, some_times, some_spam, most in packed.map(add).collect():
+            times[found] += some_times
+            spam[found] += some_spam
+            change = max(change, most)
+        return times.reshape(-1, 2), spam.reshape(-1, 2), change
+
+    now = before = None
+    while True:
+        times, spam, change = add_up(now, before)
+        given, likely = times.sum(axis=1), spam.sum(axis=1)
+        spam_recall = (spam[:, 1] + 4) / (likely + 5)
+        ham_recall = (times[:, 0] - spam[:, 0] + 4) / (given - likely + 5)
+        if everyone not in voters or (now is not None and change <= CHANGE):
+            break
+        model = voters.index(everyone)
+        share = (likely[model] + 1) / (given[model] + 2)
+        says = np.log(np.stack([(1 - spam_recall) / ham_recall, spam_recall / (1 - ham_recall)], axis=1)).ravel()
+        now, before = (math.log(share / (1 - share)), says), now
+
+    judged = packed.flatMap(lambda part: zip(part[0], chances(part, now).tolist()))
+    judged = spark.createDataFrame(judged, f"item {votes.schema['item'].dataType.simpleString()}, q double").checkpoint()
+    packed.unpersist()
+    rows = [*zip(voters, given.astype(int).tolist(), spam_recall.tolist(), ham_recall.tolist())]
+    return spark.createDataFrame(rows, "voter string, votes bigint, spam_recall double, ham_recall double"), judged
+
+
+def _trust_in_many(votes: DataFrame, everyone: str) -> tuple[DataFrame, DataFrame]:
+    """``voter_trust`` with a join of votes and voters in each round."""
     item = Window.partitionBy("item")
     # Items stay where they are in every round; only sums by voter are shuffled.
     votes = votes.repartition("item").withColumn("start", F.avg(F.col("spam").cast("double")).over(item)).persist()
